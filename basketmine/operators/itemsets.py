@@ -27,7 +27,7 @@ table backed by checkpointed levels.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -129,13 +129,20 @@ def _prepare(baskets: DataFrame, by: list[str], key: str | None) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level: int = 4, *,
-                      by: Sequence[str] = (), key: str | None = None,
-                      items: str = "items") -> DataFrame:
+                      by: Sequence[str] = (), key: str | None = None, items: str = "items",
+                      saved_levels: dict[int, DataFrame] | None = None,
+                      on_level: Callable[[int, DataFrame], DataFrame | None] | None = None
+                      ) -> DataFrame:
     """All frequent itemsets of 1 to ``max_level`` items.
 
     Returns ``(*by, itemset, k, freq, support)``. ``key`` names a unique basket
     column; when the baskets come partitioned by it (as from a group-by on it) the
     pruning step needs no shuffle. Levels stop at the first empty one. Runs jobs.
+
+    ``saved_levels`` maps sizes to levels computed before (by a stopped run); they
+    are used instead of counting. ``on_level(k, level)`` is called with every level
+    that was counted and returns the table to continue from (for example the level
+    as saved), or None to stop after the levels so far.
     """
     check_thresholds(min_support=min_support, max_level=max_level)
     by = list(by)
@@ -146,11 +153,21 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level:
     if totals.n_groups == 0:
         return _empty_levels(base, by)
 
+    saved = saved_levels or {}
+
+    def finish(k: int, counted: DataFrame) -> DataFrame | None:
+        if k in saved:
+            return saved[k]
+        level = materialize(counted)
+        return on_level(k, level) if on_level else level
+
     item_counts = (base.select(*by, F.explode("items").alias("item"))
                    .groupBy(*by, "item").agg(F.count(F.lit(1)).alias("freq")))
-    level1 = materialize(_shape(totals.with_support(item_counts, min_support)
-                                .select(*by, F.array("item").alias("itemset"),
-                                        F.lit(1).alias("k"), "freq", "support"), by))
+    level1 = finish(1, _shape(totals.with_support(item_counts, min_support)
+                              .select(*by, F.array("item").alias("itemset"),
+                                      F.lit(1).alias("k"), "freq", "support"), by))
+    if level1 is None:
+        return _empty_levels(base, by)
     n1 = level1.count()
     levels = [level1]
     if n1 == 0 or max_level == 1:
@@ -172,10 +189,12 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level:
     previous = None
     for k in range(2, max_level + 1):
         occurrences = _extend(frontier, by)
-        level = materialize(_count(occurrences, by, k, totals, min_support))
+        level = finish(k, _count(occurrences, by, k, totals, min_support))
+        if level is None:
+            break
+        n_level = level.count()
         if previous is not None:
             previous.unpersist()
-        n_level = level.count()
         if n_level == 0:
             break
         levels.append(level)
