@@ -14,6 +14,7 @@ from basketmine.functions.keys import sku_key, strip_space
 from basketmine.operators import candidates as cand_ops
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import support as support_ops
+from basketmine.plans import sql
 from basketmine.session import materialize, maybe_broadcast
 from basketmine.sources import candidates as candidate_src
 from basketmine.sources import receipts as src
@@ -200,3 +201,88 @@ def support_change_between_months(spark: SparkSession, data_dir: str,
     s2 = F.coalesce("support_2", F.lit(0.0))
     return wide.select("itemset", s1.alias("support_1"), s2.alias("support_2"),
                        (s2 - s1).alias("change"))
+
+
+# What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
+
+RECEIPT_BASKETS_SQL = ("SELECT receipt_id, list_sort(list_distinct(list(item_id))) AS items "
+                       "FROM receipt_lines GROUP BY receipt_id")
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+_BRAND_KEY = f"nullif(lower({_TRIM.format('p.brand')}), '')"
+CATEGORY_BASKETS_SQL = """
+SELECT l.receipt_id, list_sort(list_distinct(list(p.category))) AS categories
+FROM receipt_lines l LEFT JOIN products p ON p.item_id = l.item_id GROUP BY l.receipt_id"""
+BRAND_BASKETS_SQL = f"""
+SELECT l.receipt_id, list_sort(list_distinct(list({_BRAND_KEY}))) AS brands
+FROM receipt_lines l LEFT JOIN products p ON p.item_id = l.item_id GROUP BY l.receipt_id"""
+CARD_BRAND_BASKETS_SQL = f"""
+SELECT l.card_id, list_sort(list_distinct(list({_BRAND_KEY}))) AS brands,
+       count(DISTINCT l.receipt_id)::BIGINT AS n_receipts
+FROM receipt_lines l LEFT JOIN products p ON p.item_id = l.item_id
+WHERE l.card_id IS NOT NULL GROUP BY l.card_id"""
+NORMALIZE_CANDIDATE_SETS_SQL = """
+WITH c AS (SELECT set_id, list_sort(list_distinct(items)) AS itemset FROM candidate_sets)
+SELECT itemset, min(set_id) AS set_id, count(*)::BIGINT AS n_submissions
+FROM c WHERE itemset IS NOT NULL AND len(itemset) > 0 GROUP BY itemset"""
+BASKET_WIDTH_HISTOGRAM_SQL = f"""
+WITH b AS ({RECEIPT_BASKETS_SQL})
+SELECT len(items)::INTEGER AS width, count(*)::BIGINT AS n_baskets,
+       count(*)::DOUBLE / (SELECT count(*) FROM b)::DOUBLE AS share FROM b GROUP BY 1"""
+_SKU_KEY = "upper(replace({}, '-', ''))".format(_TRIM.format("{}"))
+UNKNOWN_ITEM_LINES_SQL = f"""
+WITH k AS (SELECT {_SKU_KEY.format('sku')} AS key, min(item_id) AS item_id FROM products
+           WHERE sku IS NOT NULL GROUP BY 1)
+SELECT l.receipt_id, l.line_no, l.sku, k.item_id AS resolved_item_id
+FROM receipt_lines l LEFT JOIN k ON k.key = {_SKU_KEY.format('l.sku')}
+WHERE l.item_id IS NULL OR l.item_id NOT IN (SELECT item_id FROM products)"""
+ITEM_SUPPORT_SQL = f"""
+WITH p AS ({sql.RECEIPT_PAIRS})
+SELECT i AS item_id, count(*)::BIGINT AS freq, count(*)::DOUBLE / ({sql.RECEIPT_TOTALS}) AS support
+FROM p GROUP BY i"""
+FREQUENT_ITEMS_SQL = f"SELECT * FROM ({ITEM_SUPPORT_SQL}) WHERE support >= 0.02::DOUBLE"
+FREQUENT_ITEMS_NAMED_SQL = f"""
+SELECT f.item_id, {_TRIM.format('p.item_name')} AS item_name, p.category, p.brand, f.freq, f.support
+FROM ({FREQUENT_ITEMS_SQL}) f LEFT JOIN products p USING (item_id)"""
+_CANDIDATES = """
+SELECT DISTINCT list_sort(list_distinct(items)) AS itemset FROM candidate_sets
+WHERE items IS NOT NULL AND len(list_distinct(items)) > 0"""
+_BASKETS_WITH_STORE = ("SELECT receipt_id, min(store_id) AS store_id, "
+                       "list_sort(list_distinct(list(item_id))) AS items "
+                       "FROM receipt_lines GROUP BY receipt_id")
+MATCH_ITEMSETS_SQL = f"""
+WITH b AS ({RECEIPT_BASKETS_SQL}), c AS ({_CANDIDATES})
+SELECT b.receipt_id, c.itemset FROM b JOIN c ON list_has_all(b.items, c.itemset)"""
+ITEMSET_SUPPORT_SQL = f"""
+WITH m AS ({MATCH_ITEMSETS_SQL})
+SELECT itemset, len(itemset)::INTEGER AS k, count(*)::BIGINT AS freq,
+       count(*)::DOUBLE / ({sql.RECEIPT_TOTALS}) AS support FROM m GROUP BY itemset"""
+ITEMSET_SUPPORT_BY_STORE_SQL = f"""
+WITH b AS ({_BASKETS_WITH_STORE}), c AS ({_CANDIDATES}),
+n AS (SELECT store_id, count(*)::DOUBLE AS n FROM b GROUP BY store_id)
+SELECT b.store_id, c.itemset, count(*)::BIGINT AS freq, count(*)::DOUBLE / any_value(n.n) AS support
+FROM b JOIN c ON list_has_all(b.items, c.itemset) JOIN n USING (store_id)
+GROUP BY b.store_id, c.itemset"""
+PAIR_COOCCURRENCE_COUNTS_SQL = f"""
+WITH p AS ({sql.RECEIPT_PAIRS})
+SELECT x.i AS a, y.i AS b, count(*)::BIGINT AS freq FROM p x JOIN p y ON x.t = y.t AND x.i < y.i
+GROUP BY 1, 2"""
+_FREQUENT_ITEM_IDS = f"SELECT item_id FROM ({ITEM_SUPPORT_SQL}) WHERE support >= 0.01::DOUBLE"
+CANDIDATE_PAIRS_SQL = f"""
+WITH f AS ({_FREQUENT_ITEM_IDS})
+SELECT [x.item_id, y.item_id] AS itemset FROM f x JOIN f y ON x.item_id < y.item_id"""
+EXTEND_CANDIDATES_SQL = f"""
+WITH f AS ({_FREQUENT_ITEM_IDS}),
+pf AS (SELECT itemset FROM ({sql.itemsets_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.01, 2)})
+       WHERE k = 2)
+SELECT DISTINCT list_sort(list_append(pf.itemset, f.item_id)) AS itemset
+FROM pf JOIN f ON NOT list_contains(pf.itemset, f.item_id)"""
+_DATED = ("SELECT receipt_id, min(sold_at) AS sold_at, list_sort(list_distinct(list(item_id))) "
+          "AS items FROM receipt_lines GROUP BY receipt_id HAVING min(sold_at) IS NOT NULL")
+MONTHLY_FREQUENT_ITEMS_SQL = f"""
+WITH b AS (SELECT date_trunc('month', sold_at AT TIME ZONE 'UTC')::DATE AS month, items
+           FROM ({_DATED})),
+n AS (SELECT month, count(*)::DOUBLE AS n FROM b GROUP BY month),
+c AS (SELECT month, unnest(items) AS item_id FROM b)
+SELECT month, item_id, count(*)::BIGINT AS freq, count(*)::DOUBLE / any_value(n.n) AS support
+FROM c JOIN n USING (month) GROUP BY month, item_id
+HAVING count(*)::DOUBLE / any_value(n.n) >= 0.02::DOUBLE"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketmine.operators import candidates as cand_ops
 from basketmine.operators import itemsets as itemset_ops
+from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets
 from basketmine.session import materialize
 from basketmine.sources import receipts as src
@@ -100,3 +101,39 @@ def support_threshold_search(spark: SparkSession, data_dir: str,
     chosen = min(within) if within else None
     rows = [(s, n, s == chosen) for s, n in tried]
     return spark.createDataFrame(rows, "min_support double, n_itemsets bigint, chosen boolean")
+
+
+# What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
+
+_RECEIPT_STORE = "SELECT receipt_id, min(store_id) AS g FROM receipt_lines GROUP BY receipt_id"
+_STORE_PAIRS = ("SELECT DISTINCT l.receipt_id AS t, s.g, l.item_id AS i FROM receipt_lines l "
+                "JOIN receipt_store s USING (receipt_id) WHERE l.item_id IS NOT NULL")
+_RECEIPT_SEGMENT = """
+  SELECT r.receipt_id, coalesce(nullif(lower(regexp_replace(c.segment, '^\\s+|\\s+$', '', 'g')), ''),
+                                'unknown') AS g
+  FROM (SELECT receipt_id, min(card_id) AS card_id FROM receipt_lines GROUP BY receipt_id) r
+  JOIN loyalty_cards c ON c.card_id = r.card_id"""
+_SEGMENT_PAIRS = ("SELECT DISTINCT l.receipt_id AS t, s.g, l.item_id AS i FROM receipt_lines l "
+                  "JOIN receipt_segment s USING (receipt_id) WHERE l.item_id IS NOT NULL")
+
+FREQUENT_ITEMSETS_SQL = sql.itemsets_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.005, 4)
+FREQUENT_TRIPLES_SQL = sql.itemsets_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.005, 3,
+                                        where="WHERE len(s) = 3")
+LEVEL_COUNTS_SQL = (f"SELECT k, count(*)::BIGINT AS n_itemsets FROM ({FREQUENT_ITEMSETS_SQL}) "
+                    f"GROUP BY k")
+_COVERED = """
+WITH fi AS MATERIALIZED ({mined}),
+sub AS (SELECT y.itemset AS superset, y.freq AS super_freq,
+               list_filter(y.itemset, lambda x, i: i <> j) AS itemset
+        FROM fi y, LATERAL (SELECT unnest(range(1, y.k + 1)) AS j) js WHERE y.k >= 2)
+SELECT x.* FROM fi x
+WHERE x.itemset NOT IN (SELECT sub.itemset FROM sub JOIN fi USING (itemset) {same})"""
+CLOSED_ITEMSETS_SQL = _COVERED.format(mined=FREQUENT_ITEMSETS_SQL,
+                                      same="WHERE sub.super_freq = fi.freq")
+MAXIMAL_ITEMSETS_SQL = _COVERED.format(mined=FREQUENT_ITEMSETS_SQL, same="")
+STORE_FREQUENT_ITEMSETS_SQL = sql.itemsets_sql(
+    _STORE_PAIRS, "SELECT g, count(*)::DOUBLE AS n FROM receipt_store GROUP BY g", 0.02, 3,
+    prefix=[("receipt_store", _RECEIPT_STORE)], group="store_id")
+SEGMENT_FREQUENT_ITEMSETS_SQL = sql.itemsets_sql(
+    _SEGMENT_PAIRS, "SELECT g, count(*)::DOUBLE AS n FROM receipt_segment GROUP BY g", 0.02, 2,
+    prefix=[("receipt_segment", _RECEIPT_SEGMENT)], group="segment")

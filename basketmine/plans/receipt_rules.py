@@ -12,6 +12,7 @@ from basketmine.functions.keys import strip_space
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
+from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines, products
 from basketmine.session import materialize, maybe_broadcast, scratch_path
 from basketmine.sources import receipts as src
@@ -202,3 +203,63 @@ def format_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02,
         per_format.select("receipt_id", "format", "items"), min_support, max_level,
         by=["format"], key="receipt_id"))
     return rule_ops.association_rules(itemsets, min_confidence, by=["format"])
+
+
+# What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
+
+def _receipt_rules(min_support: float = 0.01, max_level: int = 4, min_confidence: float = 0.3,
+                   **kwargs) -> str:
+    return sql.rules_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, min_support, max_level,
+                         min_confidence, **kwargs)
+
+
+ASSOCIATION_RULES_SQL = _receipt_rules()
+SINGLE_ANTECEDENT_RULES_SQL = _receipt_rules(where="WHERE len(antecedent) = 1")
+MULTI_ANTECEDENT_RULES_SQL = _receipt_rules(where="WHERE len(antecedent) >= 2")
+RULES_WITH_LIFT_SQL = _receipt_rules(select=(
+    "antecedent, consequent, confidence, support, confidence / support_c AS lift, "
+    "support - support_a * support_c AS leverage"))
+RULE_COVERAGE_SQL = _receipt_rules(select=(
+    "antecedent, consequent, confidence, freq_a::BIGINT AS n_applies, "
+    "freq_x::BIGINT AS n_holds"))
+TOP_RULES_SQL = _receipt_rules(select=(
+    "antecedent, consequent, confidence, row_number() OVER (ORDER BY confidence DESC, "
+    "support DESC, antecedent, consequent)::INTEGER AS rank"), where="QUALIFY rank <= 20")
+RULES_FOR_ITEM_SQL = _receipt_rules(
+    where="WHERE list_contains(antecedent, (SELECT min(item_id) FROM products))")
+RULE_COUNT_BY_CONFIDENCE_SQL = sql.rules_sql(
+    sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.01, 4, None,
+    select="g.c AS min_confidence, count(r.confidence)::BIGINT AS n_rules",
+    where="RIGHT JOIN (SELECT unnest([0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0]::DOUBLE[]) AS c) g "
+          "ON r.confidence > g.c GROUP BY g.c")
+WRITE_RULE_REPORT_SQL = _receipt_rules(select=(
+    "'[' || array_to_string(antecedent, ', ') || ']' AS antecedent, "
+    "'[' || array_to_string(consequent, ', ') || ']' AS consequent, confidence"))
+_CATEGORY_PAIRS = ("SELECT DISTINCT l.receipt_id AS t, p.category AS i FROM receipt_lines l "
+                   "JOIN products p ON p.item_id = l.item_id")
+CATEGORY_RULES_SQL = sql.rules_sql(_CATEGORY_PAIRS, sql.RECEIPT_TOTALS, 0.02, 3, 0.4,
+                                   item_sql_type="VARCHAR")
+_BRAND = "nullif(lower(regexp_replace(p.brand, '^\\s+|\\s+$', '', 'g')), '')"
+_CARD_BRAND_PAIRS = (f"SELECT DISTINCT l.card_id AS t, {_BRAND} AS i FROM receipt_lines l "
+                     f"JOIN products p ON p.item_id = l.item_id "
+                     f"WHERE l.card_id IS NOT NULL AND {_BRAND} IS NOT NULL")
+BRAND_RULES_BY_CARD_SQL = sql.rules_sql(
+    _CARD_BRAND_PAIRS, "SELECT count(DISTINCT card_id)::DOUBLE AS n FROM receipt_lines", 0.3, 3,
+    0.8, item_sql_type="VARCHAR")
+_RECEIPT_FORMAT = ("SELECT r.receipt_id, s.format AS g FROM (SELECT receipt_id, "
+                   "min(store_id) AS store_id FROM receipt_lines GROUP BY receipt_id) r "
+                   "JOIN stores s USING (store_id)")
+FORMAT_RULES_SQL = sql.rules_sql(
+    "SELECT DISTINCT l.receipt_id AS t, f.g, l.item_id AS i FROM receipt_lines l "
+    "JOIN receipt_format f USING (receipt_id) WHERE l.item_id IS NOT NULL",
+    "SELECT g, count(*)::DOUBLE AS n FROM receipt_format GROUP BY g", 0.02, 3, 0.5,
+    prefix=[("receipt_format", _RECEIPT_FORMAT)], group="format")
+_BASKETS = ("SELECT receipt_id, list_sort(list_distinct(list(item_id))) AS items "
+            "FROM receipt_lines GROUP BY receipt_id")
+RECOMMEND_FROM_RULES_SQL = f"""
+WITH b AS ({_BASKETS}), r AS ({ASSOCIATION_RULES_SQL})
+SELECT b.receipt_id, c.item_id, max(r.confidence) AS score
+FROM b JOIN r ON list_has_all(b.items, r.antecedent),
+     LATERAL (SELECT unnest(r.consequent) AS item_id) c
+WHERE NOT list_contains(b.items, c.item_id)
+GROUP BY b.receipt_id, c.item_id"""

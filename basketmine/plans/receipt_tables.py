@@ -21,6 +21,7 @@ from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
 from basketmine.operators.candidates import frequent_itemsets_by_candidates
+from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines
 from basketmine.plans.text_jobs import path_exists
 from basketmine.session import materialize, persist
@@ -312,3 +313,8 @@ def audit_itemsets(baskets_df: DataFrame, stored: DataFrame, min_support: float,
     return (wrong.select("itemset", F.col("freq").cast("long").alias("stored_freq"),
                          "true_freq")
             .unionByName(missing.withColumnRenamed("freq", "stored_freq")))
+
+
+# What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
+
+MINE_RECEIPTS_TO_TABLES_SQL = sql.itemsets_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.01, 4)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
+from basketmine.plans import sql
 from basketmine.session import materialize, scratch_path
 from basketmine.sources import candidates as candidate_src
 from basketmine.sources import receipts as tables
@@ -226,3 +227,70 @@ def mine_text_to_reports(spark: SparkSession, data_dir: str, min_support: float
     target = output_path or scratch_path(spark, "mine-text")
     return mine_text(line_table(spark, data_dir), target, min_support, min_confidence,
                      max_level)
+
+
+# What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
+
+_GOOD = sql.text_prefix()
+_TEXT_WITH = "WITH text_lines AS ({}), text_good AS ({})".format(sql.TEXT_LINES, sql.TEXT_GOOD)
+_BAD = "list_filter(tokens, lambda x: NOT (regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))"
+PARSE_BASKET_LINES_SQL = f"""{_TEXT_WITH}
+SELECT feed, "offset",
+       list_sort(list_distinct(list_transform(tokens, lambda x: CAST(x AS INTEGER)))) AS items
+FROM text_good"""
+QUARANTINE_BAD_LINES_SQL = f"""{_TEXT_WITH}
+SELECT feed, "offset", value, {_BAD}[1] AS bad_token FROM text_lines WHERE len({_BAD}) > 0"""
+DEDUPE_REDELIVERED_LINES_SQL = """
+SELECT feed, "offset", min(value) AS value, count(*)::BIGINT AS n_copies
+FROM basket_lines GROUP BY feed, "offset\""""
+ITEM_OCCURRENCE_COUNTS_SQL = f"""{_TEXT_WITH},
+o AS (SELECT CAST(unnest(tokens) AS INTEGER) AS item FROM text_good)
+SELECT item, count(*)::BIGINT AS occurrences,
+       count(*)::DOUBLE / (SELECT count(*) FROM text_good)::DOUBLE AS ratio FROM o GROUP BY item"""
+FREQUENT_ITEMS_BY_OCCURRENCE_SQL = (f"SELECT * FROM ({ITEM_OCCURRENCE_COUNTS_SQL}) "
+                                    f"WHERE ratio >= 0.01::DOUBLE")
+TRANSACTION_COUNT_SQL = f"""{_TEXT_WITH}
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE len({_BAD}) = 0)::BIGINT AS n_transactions,
+       count(*) FILTER (WHERE len({_BAD}) = 0 AND len(tokens) = 0)::BIGINT AS n_blank,
+       count(*) FILTER (WHERE len({_BAD}) > 0)::BIGINT AS n_bad
+FROM text_lines"""
+
+
+def _text_items(min_support: float, lines: str = "basket_lines") -> str:
+    prefix = f"WITH text_lines AS ({sql.TEXT_LINES.replace('FROM basket_lines', 'FROM ' + lines)}), " \
+             f"text_good AS ({sql.TEXT_GOOD})"
+    return f"""{prefix},
+p AS ({sql.TEXT_PAIRS})
+SELECT i AS item, count(*)::BIGINT AS freq,
+       count(*)::DOUBLE / (SELECT count(*) FROM text_good)::DOUBLE AS support
+FROM p GROUP BY i HAVING count(*)::DOUBLE / (SELECT count(*) FROM text_good)::DOUBLE
+                          >= {float(min_support)!r}::DOUBLE"""
+
+
+INITIAL_FILTER_REPORT_SQL = _text_items(0.01)
+FREQUENT_ITEMS_AFTER_DEDUPE_SQL = _text_items(0.01, "(SELECT DISTINCT feed, \"offset\", value "
+                                                    "FROM basket_lines)")
+LEVEL_GROUPING_REPORT_SQL = sql.itemsets_sql(sql.TEXT_PAIRS, sql.TEXT_TOTALS, 0.01, 2,
+                                             prefix=_GOOD, item_sql_type="INTEGER",
+                                             where="WHERE len(s) = 2")
+FREQUENT_ITEMSETS_TEXT_SQL = sql.itemsets_sql(sql.TEXT_PAIRS, sql.TEXT_TOTALS, 0.01, 4,
+                                              prefix=_GOOD, item_sql_type="INTEGER")
+ASSOCIATION_RULES_TEXT_SQL = sql.rules_sql(sql.TEXT_PAIRS, sql.TEXT_TOTALS, 0.15, 4, 0.7,
+                                           prefix=_GOOD, item_sql_type="INTEGER")
+MINE_TEXT_TO_REPORTS_SQL = sql.rules_sql(sql.TEXT_PAIRS, sql.TEXT_TOTALS, 0.01, 4, 0.5,
+                                         prefix=_GOOD, item_sql_type="INTEGER")
+WRITE_LEVEL_REPORTS_SQL = (f"SELECT k, array_to_string(itemset, ',') AS itemset, support "
+                           f"FROM ({FREQUENT_ITEMSETS_TEXT_SQL}) WHERE k >= 2")
+WRITE_ITEMSET_REPORT_SQL = (f"SELECT array_to_string(itemset, ',') AS itemset, support "
+                            f"FROM ({FREQUENT_ITEMSETS_TEXT_SQL}) WHERE k >= 2")
+ITEMSET_SUPPORT_TEXT_SQL = f"""{_TEXT_WITH},
+b AS (SELECT t, list_distinct(list_transform(tokens, lambda x: CAST(x AS INTEGER))) AS items
+      FROM text_good),
+c AS (SELECT DISTINCT list_sort(list_distinct(items)) AS itemset FROM candidate_sets
+      WHERE items IS NOT NULL AND len(list_distinct(items)) > 0
+        AND len(list_filter(list_distinct(items), lambda x: x < -2147483648 OR x > 2147483647)) = 0)
+SELECT c.itemset, len(c.itemset)::INTEGER AS k, count(*)::BIGINT AS freq,
+       count(*)::DOUBLE / (SELECT count(*) FROM text_good)::DOUBLE AS support
+FROM b JOIN c ON list_has_all(b.items, list_transform(c.itemset, lambda x: CAST(x AS INTEGER)))
+GROUP BY c.itemset"""
