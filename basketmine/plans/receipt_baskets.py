@@ -286,3 +286,24 @@ c AS (SELECT month, unnest(items) AS item_id FROM b)
 SELECT month, item_id, count(*)::BIGINT AS freq, count(*)::DOUBLE / any_value(n.n) AS support
 FROM c JOIN n USING (month) GROUP BY month, item_id
 HAVING count(*)::DOUBLE / any_value(n.n) >= 0.02::DOUBLE"""
+
+_PERIODS = f"""
+SELECT receipt_id AS t, CASE
+         WHEN sold_at >= TIMESTAMPTZ '{JANUARY_2026[0]} 00:00:00+00'
+          AND sold_at < TIMESTAMPTZ '{JANUARY_2026[1]} 00:00:00+00' THEN 1
+         WHEN sold_at >= TIMESTAMPTZ '{MARCH_2026[0]} 00:00:00+00'
+          AND sold_at < TIMESTAMPTZ '{MARCH_2026[1]} 00:00:00+00' THEN 2 END AS g, items
+FROM ({_DATED})"""
+SUPPORT_CHANGE_BETWEEN_MONTHS_SQL = sql._with(
+    [("pb0", _PERIODS), ("pb", "SELECT * FROM pb0 WHERE g IS NOT NULL")]
+    + sql.itemset_ctes("SELECT DISTINCT t, g, unnest(items) AS i FROM pb",
+                       "SELECT g, count(*)::DOUBLE AS n FROM pb GROUP BY g", 0.01, 2, group="g")
+    + [("cand", "SELECT DISTINCT s FROM f"),
+       ("cnt", "SELECT pb.g, cand.s, count(*)::DOUBLE / any_value(nb.n) AS support "
+               "FROM pb JOIN cand ON list_has_all(pb.items, cand.s) JOIN nb USING (g) "
+               "GROUP BY pb.g, cand.s")]) + """
+SELECT s AS itemset, coalesce(max(support) FILTER (WHERE g = 1), 0.0) AS support_1,
+       coalesce(max(support) FILTER (WHERE g = 2), 0.0) AS support_2,
+       coalesce(max(support) FILTER (WHERE g = 2), 0.0)
+       - coalesce(max(support) FILTER (WHERE g = 1), 0.0) AS change
+FROM cnt GROUP BY s"""

@@ -263,3 +263,34 @@ FROM b JOIN r ON list_has_all(b.items, r.antecedent),
      LATERAL (SELECT unnest(r.consequent) AS item_id) c
 WHERE NOT list_contains(b.items, c.item_id)
 GROUP BY b.receipt_id, c.item_id"""
+
+_DATED = ("SELECT receipt_id AS t, min(sold_at) AS sold_at, "
+          "list_sort(list_distinct(list(item_id))) AS items FROM receipt_lines "
+          "GROUP BY receipt_id HAVING min(sold_at) IS NOT NULL")
+_SPLIT = f"TIMESTAMPTZ '{HOLDOUT_SPLIT}+00'"
+HOLDOUT_RULE_PRECISION_SQL = sql.rules_sql(
+    "SELECT DISTINCT t, unnest(items) AS i FROM train",
+    "SELECT count(*)::DOUBLE AS n FROM train", 0.01, 3, 0.3,
+    prefix=[("dated", _DATED), ("train", f"SELECT * FROM dated WHERE sold_at < {_SPLIT}"),
+            ("test", f"SELECT * FROM dated WHERE sold_at >= {_SPLIT}")],
+    select="""r.antecedent, r.consequent, r.confidence,
+       count(*) FILTER (WHERE list_has_all(test.items, r.antecedent))::BIGINT AS n_test_applies,
+       count(*) FILTER (WHERE list_has_all(test.items, r.antecedent)
+                          AND list_has_all(test.items, r.consequent))::BIGINT AS n_test_hits,
+       CASE WHEN n_test_applies > 0 THEN n_test_hits::DOUBLE / n_test_applies::DOUBLE END
+         AS precision""",
+    where="CROSS JOIN test GROUP BY r.antecedent, r.consequent, r.confidence")
+_NAMES = ("SELECT item_id, regexp_replace(item_name, '^\\s+|\\s+$', '', 'g') AS item_name "
+          "FROM products")
+RULES_WITH_NAMES_SQL = f"""
+WITH r AS ({ASSOCIATION_RULES_SQL}), names AS ({_NAMES}),
+a AS (SELECT antecedent, consequent, unnest(antecedent) AS x,
+             generate_subscripts(antecedent, 1) AS pos FROM r),
+c AS (SELECT antecedent, consequent, unnest(consequent) AS x,
+             generate_subscripts(consequent, 1) AS pos FROM r),
+an AS (SELECT antecedent, consequent, list(n.item_name ORDER BY pos) AS antecedent_names
+       FROM a LEFT JOIN names n ON n.item_id = a.x GROUP BY antecedent, consequent),
+cn AS (SELECT antecedent, consequent, list(n.item_name ORDER BY pos) AS consequent_names
+       FROM c LEFT JOIN names n ON n.item_id = c.x GROUP BY antecedent, consequent)
+SELECT r.antecedent, r.consequent, r.confidence, an.antecedent_names, cn.consequent_names
+FROM r JOIN an USING (antecedent, consequent) JOIN cn USING (antecedent, consequent)"""

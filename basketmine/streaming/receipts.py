@@ -343,3 +343,54 @@ def candidate_support(stream: DataFrame, candidates: DataFrame, output_path: str
     _foreach(pairs, match, checkpoint_path, trigger=trigger)
     counts = read_committed(spark, f"{root}/matches", "itemset array<bigint>, inc bigint")
     return counts.groupBy("itemset").agg(F.sum("inc").cast("long").alias("freq"))
+
+
+# What the jobs return once the whole input has streamed in, as DuckDB SQL over the
+# receipt_lines table (see basketmine.plans.sql).
+
+DEDUPE_RECEIPT_LINES_SQL = """
+SELECT DISTINCT ON (receipt_id, line_no) receipt_id, line_no, store_id, card_id, item_id, sku,
+       qty, sold_at, recv_at
+FROM receipt_lines ORDER BY receipt_id, line_no, recv_at"""
+RECEIPTS_TO_BASKETS_SQL = """
+SELECT receipt_id, list_sort(list_distinct(list(item_id))) AS items,
+       count(DISTINCT line_no)::BIGINT AS n_lines, min(sold_at) AS first_sold_at,
+       max(recv_at) AS last_recv_at
+FROM receipt_lines GROUP BY receipt_id"""
+HOURLY_ITEM_COUNTS_SQL = """
+SELECT date_trunc('hour', sold_at) AS window_start, item_id,
+       count(DISTINCT receipt_id)::BIGINT AS n_receipts
+FROM receipt_lines
+WHERE sold_at IS NOT NULL AND item_id IS NOT NULL
+  AND recv_at < date_trunc('hour', sold_at) + INTERVAL 3 HOUR
+GROUP BY 1, 2"""
+_DAY_ROWS = """
+SELECT date_trunc('day', sold_at) AS g, receipt_id AS t, item_id AS i FROM receipt_lines
+WHERE sold_at IS NOT NULL AND item_id IS NOT NULL
+  AND recv_at < date_trunc('day', sold_at) + INTERVAL 30 HOUR"""
+DAILY_FREQUENT_PAIRS_SQL = (
+    "WITH rows AS (" + _DAY_ROWS + "),\n"
+    "p AS (SELECT DISTINCT t, g, i FROM rows),\n"
+    "nb AS (SELECT g, count(DISTINCT t)::DOUBLE AS n FROM rows GROUP BY g)\n"
+    "SELECT x.g::DATE AS day, x.i AS a, y.i AS b, count(*)::BIGINT AS freq,\n"
+    "       count(*)::DOUBLE / any_value(nb.n) AS support\n"
+    "FROM p x JOIN p y ON x.g = y.g AND x.t = y.t AND x.i < y.i JOIN nb ON nb.g = x.g\n"
+    "GROUP BY x.g, x.i, y.i HAVING count(*)::DOUBLE / any_value(nb.n) >= 0.01::DOUBLE")
+WEEKLY_FREQUENT_ITEMS_SQL = """
+WITH rows AS (
+  SELECT date_trunc('day', sold_at) - to_days(d) AS window_start, receipt_id, item_id, recv_at
+  FROM receipt_lines, LATERAL (SELECT unnest(range(0, 7)) AS d) w
+  WHERE sold_at IS NOT NULL AND item_id IS NOT NULL),
+counting AS (SELECT * FROM rows WHERE recv_at < window_start + INTERVAL 8 DAY),
+n AS (SELECT window_start, count(DISTINCT receipt_id)::DOUBLE AS n FROM counting GROUP BY 1)
+SELECT c.window_start, c.item_id, count(DISTINCT c.receipt_id)::BIGINT AS freq,
+       count(DISTINCT c.receipt_id)::DOUBLE / any_value(n.n) AS support
+FROM counting c JOIN n USING (window_start) GROUP BY c.window_start, c.item_id
+HAVING count(DISTINCT c.receipt_id)::DOUBLE / any_value(n.n) >= 0.02::DOUBLE"""
+CANDIDATE_SUPPORT_SQL = """
+WITH b AS (SELECT receipt_id, list_distinct(list(item_id)) AS items FROM receipt_lines
+           GROUP BY receipt_id),
+c AS (SELECT DISTINCT list_sort(list_distinct(items)) AS itemset FROM candidate_sets
+      WHERE items IS NOT NULL AND len(list_distinct(items)) > 0)
+SELECT c.itemset, count(*)::BIGINT AS freq FROM b JOIN c ON list_has_all(b.items, c.itemset)
+GROUP BY c.itemset"""
