@@ -48,11 +48,3 @@ def item_embeddings(baskets: DataFrame, rank: int = 16, min_support: float = 0.0
     return model.itemFactors.select(F.col("id").cast("long").alias("item_id"),
                                     F.col("features").alias("vector"))
 
-
-def cosine(u: str, v: str):
-    """Cosine similarity of two array columns of equal length."""
-    dot = F.aggregate(F.arrays_zip(u, v), F.lit(0.0),
-                      lambda acc, x: acc + x[u] * x[v])
-    norm_u = F.sqrt(F.aggregate(u, F.lit(0.0), lambda acc, x: acc + x * x))
-    norm_v = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    return dot / (norm_u * norm_v)
