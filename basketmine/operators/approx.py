@@ -11,9 +11,9 @@
   candidates exactly over all baskets in one containment pass. The sample size is
   chosen by a Bernstein bound so that an itemset at ``min_support + eps`` is missed
   from the sample with probability below ``delta / max_itemsets``.
-- :func:`top_pairs`: the ``n`` most frequent pairs, found exactly by mining pairs at
-  the largest support threshold of a descending grid that yields at least ``n``
-  pairs, so only pairs of items above that threshold are ever counted.
+- :func:`top_pairs`: the ``n`` most frequent pairs, found exactly: candidate pairs of
+  the most frequent items give a lower bound of the ``n``-th pair count, and pairs
+  are mined at that support, so only pairs that can rank are counted.
 """
 
 from __future__ import annotations
@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import support as support_ops
+from basketmine.operators.candidates import candidate_pairs
 from basketmine.session import materialize
 
 SKETCH_MAX_TRACKED = 1_000_000
 SKETCH_ERROR_FACTOR = 3.5
-# Descending support thresholds tried when searching for the top pairs.
-PAIR_THRESHOLDS = (0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0005, 0.0002, 0.0001, 0.0)
 
 
 def approx_frequent_items(baskets: DataFrame, min_support: float, eps: float) -> DataFrame:
@@ -95,15 +94,28 @@ def sampled_frequent_itemsets(baskets: DataFrame, min_support: float, max_level:
 
 
 def top_pairs(baskets: DataFrame, n: int, key: str | None = None) -> DataFrame:
-    """``(a, b, freq)`` of the ``n`` most frequent pairs (ties at the cut all kept
-    out of order beyond ``n``: exactly ``n`` rows, or all pairs if fewer)."""
-    base = materialize(baskets)
-    pairs = None
-    for s in PAIR_THRESHOLDS:
-        mined = itemset_ops.frequent_itemsets(base, s, 2, key=key)
-        pairs = materialize(mined.where(F.col("k") == 2))
-        if pairs.count() >= n:
-            break
+    """``(a, b, freq)`` of the ``n`` most frequent pairs, exactly.
+
+    The ``r`` most frequent items, with ``r`` the smallest count giving ``n`` pairs,
+    form ``r (r - 1) / 2`` candidate pairs; the ``n``-th largest of their counts is a
+    lower bound of the ``n``-th largest pair count overall. Mining pairs at that
+    support therefore holds every pair of the top ``n``, and nothing rarer is
+    counted. Memory is bounded by the miner's, never by all pairs."""
+    base = materialize(baskets.select(*([key] if key else []), "items"))
+    n_baskets = base.count()
+    r = 2
+    while r * (r - 1) // 2 < n:
+        r += 1
+    counts = support_ops.item_counts(base)
+    top_items = counts.orderBy(F.col("freq").desc(), F.col("item")).limit(r)
+    candidates = materialize(candidate_pairs(top_items))
+    counted = support_ops.itemset_support(base.select("items"), candidates)
+    # At most r (r - 1) / 2 counts, a small fixed number for a given n.
+    freqs = sorted((row["freq"] for row in counted.select("freq").collect()), reverse=True)
+    bound = freqs[n - 1] if len(freqs) >= n and n_baskets else 0
+    threshold = bound / n_baskets if n_baskets else 0.0
+    mined = itemset_ops.frequent_itemsets(base, threshold, 2, key=key)
+    pairs = materialize(mined.where(F.col("k") == 2))
     top = pairs.orderBy(F.col("freq").desc(), F.col("itemset")).limit(n)
     return top.select(F.col("itemset")[0].alias("a"), F.col("itemset")[1].alias("b"), "freq")
 

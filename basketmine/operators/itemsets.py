@@ -173,12 +173,16 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level:
     if n1 == 0 or max_level == 1:
         return level1
 
-    frequent_items = maybe_broadcast(
-        level1.select(*by, F.col("itemset")[0].alias("item")), n1)
-    pruned = (base.select(*by, KEY, F.explode("items").alias("item"))
-              .join(frequent_items, by + ["item"], "left_semi")
-              .groupBy(*by, KEY).agg(F.array_sort(F.collect_list("item")).alias("items"))
-              .where(F.size("items") >= 2))
+    if float(min_support) == 0.0:
+        # Every observed item is frequent: nothing to prune.
+        pruned = base.where(F.size("items") >= 2)
+    else:
+        frequent_items = maybe_broadcast(
+            level1.select(*by, F.col("itemset")[0].alias("item")), n1)
+        pruned = (base.select(*by, KEY, F.explode("items").alias("item"))
+                  .join(frequent_items, by + ["item"], "left_semi")
+                  .groupBy(*by, KEY).agg(F.array_sort(F.collect_list("item")).alias("items"))
+                  .where(F.size("items") >= 2))
     frontier = persist(
         pruned.select(*by, "items", F.posexplode("items").alias("_pos", "_item"))
         .select(*by, F.array("_item").alias("itemset"),

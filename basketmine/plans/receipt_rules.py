@@ -25,8 +25,8 @@ HOLDOUT_SPLIT = "2026-03-01 00:00:00"
 
 def mined(spark: SparkSession, data_dir: str, min_support: float = 0.01,
           max_level: int = 4) -> DataFrame:
-    return materialize(itemset_ops.frequent_itemsets(baskets(spark, data_dir), min_support,
-                                                     max_level, key="receipt_id"))
+    return itemset_ops.frequent_itemsets(baskets(spark, data_dir), min_support, max_level,
+                                         key="receipt_id")
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
