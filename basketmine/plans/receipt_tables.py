@@ -190,11 +190,12 @@ def resume_mining_after_stop(spark: SparkSession, data_dir: str, min_support: fl
 class ItemCountStore:
     """Item counts over receipt baskets kept up to date batch by batch.
 
-    State under ``path``: ``pairs/batch=<b>/`` the (receipt, item) pairs first seen
-    in batch ``b``; ``receipts/batch=<b>/`` the receipts first seen in it; and
-    ``counts/batch=<b>/`` the item-count table after merging it (an upsert by
-    item_id of the previous table with the batch's increments). A batch whose
-    tables are committed is skipped, so merging a day again changes nothing.
+    State under ``path``: ``seen/batch=<b>/`` holds the (receipt, item) pairs first
+    seen in batch ``b``, plus one row with a null item for each receipt first seen
+    in it; ``counts/batch=<b>/`` is the item-count table after merging batch ``b``
+    (an upsert by item_id of the previous table with the batch's increments), whose
+    row with a null item_id carries ``N``. A batch whose count table is committed is
+    skipped, so merging a day again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -208,11 +209,11 @@ class ItemCountStore:
     def _done(self, batch: str) -> bool:
         return _committed(self.spark, self._dir("counts", batch))
 
-    def _history(self, table: str) -> DataFrame | None:
-        done = [b for b in self.merged if _committed(self.spark, self._dir(table, b))]
+    def _seen(self) -> DataFrame | None:
+        done = [b for b in self.merged if _committed(self.spark, self._dir("seen", b))]
         if not done:
             return None
-        return self.spark.read.parquet(*[self._dir(table, b) for b in done])
+        return self.spark.read.parquet(*[self._dir("seen", b) for b in done])
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
@@ -220,38 +221,46 @@ class ItemCountStore:
             if batch not in self.merged:
                 self.merged.append(batch)
             return
-        pairs = rows.where(F.col("item_id").isNotNull()).select("receipt_id", "item_id").distinct()
-        receipts = rows.select("receipt_id").distinct()
-        seen_pairs = self._history("pairs")
-        seen_receipts = self._history("receipts")
-        if seen_pairs is not None:
-            pairs = pairs.join(seen_pairs, ["receipt_id", "item_id"], "left_anti")
-        if seen_receipts is not None:
-            receipts = receipts.join(seen_receipts, "receipt_id", "left_anti")
-        pairs.write.mode("errorifexists").parquet(self._dir("pairs", batch))
-        receipts.write.mode("errorifexists").parquet(self._dir("receipts", batch))
-        increments = (self.spark.read.parquet(self._dir("pairs", batch))
+        # Receipt markers carry a null item, so one anti-join on (receipt, item)
+        # finds both the new pairs and the new receipts.
+        arrived = (rows.select("receipt_id", "item_id")
+                   .unionByName(rows.select("receipt_id", F.lit(None).cast("long")
+                                            .alias("item_id")))
+                   .distinct())
+        seen = self._seen()
+        if seen is not None:
+            arrived = arrived.join(seen, arrived["receipt_id"].eqNullSafe(seen["receipt_id"])
+                                   & arrived["item_id"].eqNullSafe(seen["item_id"]),
+                                   "left_anti")
+        arrived.write.mode("errorifexists").parquet(self._dir("seen", batch))
+        increments = (self.spark.read.parquet(self._dir("seen", batch))
                       .groupBy("item_id").agg(F.count(F.lit(1)).alias("inc")))
-        previous = self.counts()
+        previous = self.counts(include_total=True)
         if previous is None:
             counts = increments.select("item_id", F.col("inc").cast("long").alias("freq"))
         else:
-            counts = (previous.join(increments, "item_id", "full_outer")
-                      .select("item_id", (F.coalesce("freq", F.lit(0))
-                                          + F.coalesce("inc", F.lit(0))).cast("long")
-                              .alias("freq")))
+            on = previous["item_id"].eqNullSafe(increments["item_id"])
+            counts = (previous.join(increments, on, "full_outer")
+                      .select(F.coalesce(previous["item_id"], increments["item_id"])
+                              .alias("item_id"),
+                              (F.coalesce("freq", F.lit(0)) + F.coalesce("inc", F.lit(0)))
+                              .cast("long").alias("freq")))
         counts.write.mode("errorifexists").parquet(self._dir("counts", batch))
         self.merged.append(batch)
 
-    def counts(self) -> DataFrame | None:
+    def counts(self, include_total: bool = False) -> DataFrame | None:
         done = [b for b in self.merged if self._done(b)]
         if not done:
             return None
-        return self.spark.read.parquet(self._dir("counts", done[-1]))
+        table = self.spark.read.parquet(self._dir("counts", done[-1]))
+        return table if include_total else table.where(F.col("item_id").isNotNull())
 
     def n_receipts(self) -> int:
-        seen = self._history("receipts")
-        return 0 if seen is None else seen.count()
+        table = self.counts(include_total=True)
+        if table is None:
+            return 0
+        row = table.where(F.col("item_id").isNull()).first()
+        return int(row["freq"]) if row else 0
 
     def supports(self) -> DataFrame:
         counts = self.counts()
