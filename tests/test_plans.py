@@ -38,3 +38,26 @@ def test_basket_scan_reads_only_needed_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     text = plan(baskets(spark, folder))
     assert "ReadSchema: struct<receipt_id:bigint,item_id:bigint>" in text
+
+
+def test_shuffle_joins_give_the_broadcast_results(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    wanted = spark.createDataFrame([([100002, 100004],), ([100004],)], "itemset array<bigint>")
+
+    def run():
+        b = baskets(spark, folder)
+        mined = frequent_itemsets(b, 0.01, 3, key="receipt_id")
+        rules = association_rules(mined, 0.3)
+        matched = match_itemsets(b, wanted, basket_cols=["receipt_id"])
+        return (sorted(map(tuple, mined.collect())), sorted(map(tuple, rules.collect())),
+                sorted(map(tuple, matched.collect())))
+
+    broadcast = run()
+    spark.conf.set("spark.basketmine.broadcastRows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = run()
+    finally:
+        spark.conf.unset("spark.basketmine.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast
