@@ -15,7 +15,7 @@ from basketmine.operators import candidates as cand_ops
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import support as support_ops
 from basketmine.plans import sql
-from basketmine.session import materialize, maybe_broadcast
+from basketmine.session import materialize, maybe_broadcast, use_utc
 from basketmine.sources import candidates as candidate_src
 from basketmine.sources import receipts as src
 
@@ -171,6 +171,7 @@ def _dated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_frequent_items(spark: SparkSession, data_dir: str,
                            min_support: float = 0.02) -> DataFrame:
     """Frequent items per calendar month of sale, each month against its receipts."""
+    use_utc(spark)
     monthly = _dated_baskets(spark, data_dir).select(
         F.trunc(F.to_date("sold_at"), "month").alias("month"), "items")
     out = support_ops.frequent_items(monthly, min_support, by=["month"])
@@ -182,6 +183,7 @@ def support_change_between_months(spark: SparkSession, data_dir: str,
                                   min_support: float = 0.01) -> DataFrame:
     """Item and pair supports in January and March 2026 and their change, for
     itemsets frequent in at least one of the two months."""
+    use_utc(spark)
     period = (F.when((F.col("sold_at") >= F.lit(JANUARY_2026[0]).cast("timestamp"))
                      & (F.col("sold_at") < F.lit(JANUARY_2026[1]).cast("timestamp")), F.lit(1))
               .when((F.col("sold_at") >= F.lit(MARCH_2026[0]).cast("timestamp"))

@@ -14,7 +14,7 @@ from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines, products
-from basketmine.session import materialize, maybe_broadcast, scratch_path
+from basketmine.session import materialize, maybe_broadcast, scratch_path, use_utc
 from basketmine.sources import receipts as src
 from basketmine.sources import reports
 
@@ -150,6 +150,7 @@ def holdout_rule_precision(spark: SparkSession, data_dir: str, min_support: floa
                            min_confidence: float = 0.3, max_level: int = 3) -> DataFrame:
     """Rules learnt on receipts before March 2026, with how often they held on the
     later receipts (receipts timed by their earliest sale)."""
+    use_utc(spark)
     dated = materialize(baskets(spark, data_dir, with_time=True)
                         .where(F.col("sold_at").isNotNull()))
     split = F.lit(HOLDOUT_SPLIT).cast("timestamp")

@@ -24,7 +24,7 @@ from basketmine.operators.candidates import frequent_itemsets_by_candidates
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines
 from basketmine.plans.text_jobs import path_exists
-from basketmine.session import materialize, persist
+from basketmine.session import materialize, persist, use_utc
 
 RUN_SCHEMA = ("n long, min_support double, min_confidence double, max_level int, "
               "fingerprint long")
@@ -275,6 +275,7 @@ def incremental_item_support(rows: DataFrame, state_path: str) -> DataFrame:
     """Merge receipt rows into the item-count store one UTC arrival date at a time,
     in date order, and return the final supports."""
     spark = rows.sparkSession
+    use_utc(spark)
     dated = persist(rows.select("receipt_id", "item_id",
                                 F.to_date("recv_at").cast("string").alias("batch")))
     dates = [r["batch"] for r in dated.select("batch").distinct().orderBy("batch").collect()]

@@ -156,7 +156,8 @@ def level_grouping_report(spark: SparkSession, data_dir: str, min_support: float
     report (no folder when there are none)."""
     itemsets = mine_baskets(text_baskets(line_table(spark, data_dir)), min_support, 2)
     pairs = materialize(itemsets.where(F.col("k") == 2))
-    reports.write_levels(pairs, output_path or scratch_path(spark, "level-report"))
+    if pairs.count():
+        reports.write_itemsets(pairs, output_path or scratch_path(spark, "level-report"))
     return pairs
 
 

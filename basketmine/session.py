@@ -35,6 +35,12 @@ def get_spark(app_name: str = "basketmine", master: str | None = None,
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: calendar days, hours and months of sale and
+    arrival are UTC ones, whatever zone the session was started with."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder named by the session; set a fresh local one only when
     the session names none (single-machine runs and tests)."""

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
+from basketmine.session import use_utc
 
 RECEIPT_LINE_SCHEMA = T.StructType([
     T.StructField("receipt_id", T.LongType()),
@@ -48,12 +49,11 @@ RECEIPT_LINE_SCHEMA = T.StructType([
     T.StructField("recv_at", T.TimestampType()),
 ])
 
-HOUR = "1 hour"
-DAY_SECONDS = 86_400
 
 
 def receipt_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Receipt lines landing as Parquet files under ``path``, oldest file first."""
+    use_utc(spark)
     return (spark.readStream.schema(RECEIPT_LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
@@ -200,6 +200,7 @@ def hourly_item_counts(stream: DataFrame, output_path: str, checkpoint_path: str
                        allowance_hours: int = 2, trigger: dict | None = None) -> DataFrame:
     """Receipts per (hour of sale, item), counting lines that arrive before the
     hour's end plus the allowance; each hour is written once it closes."""
+    use_utc(stream.sparkSession)
     delay = f"{allowance_hours + 2} hours"
     start = F.date_trunc("hour", F.col("sold_at"))
     timed = (stream.where(F.col("sold_at").isNotNull())
@@ -239,6 +240,7 @@ def daily_frequent_pairs(stream: DataFrame, output_path: str, checkpoint_path: s
                          trigger: dict | None = None) -> DataFrame:
     """Frequent pairs per day of sale, each day against its receipts, emitted once
     the day's allowance has passed."""
+    use_utc(stream.sparkSession)
     day = F.date_trunc("day", F.col("sold_at"))
     baskets = _closed_baskets(stream, day, f"INTERVAL {24 + allowance_hours} HOURS",
                               f"{24 + allowance_hours + 1} hours")
@@ -274,6 +276,7 @@ def weekly_frequent_items(stream: DataFrame, output_path: str, checkpoint_path:
                           min_support: float = 0.02, trigger: dict | None = None) -> DataFrame:
     """Frequent items over seven-day windows sliding by one day; a row counts for a
     window if it arrives before the window's end plus one day."""
+    use_utc(stream.sparkSession)
     baskets = _weekly_baskets(stream)
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -293,6 +296,7 @@ def rules_refresh(stream: DataFrame, output_path: str, checkpoint_path: str,
                   trigger: dict | None = None) -> DataFrame:
     """Association rules re-mined for every closed seven-day window sliding by one
     day, each rule set published with its window."""
+    use_utc(stream.sparkSession)
     baskets = _weekly_baskets(stream)
 
     def mine(batch: DataFrame, batch_id: int) -> None:
