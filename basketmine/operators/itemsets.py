@@ -8,7 +8,8 @@ reported.
 
 Plan per run:
 
-1. Materialize the baskets once; take ``N`` per group.
+1. Keep the baskets (persisted, or checkpointed when basket ids are generated);
+   take ``N`` per group.
 2. Level 1: explode and count items (partial aggregation combines map-side, so a
    hot item such as the carrier bag costs one row per partition in the shuffle).
 3. Prune every basket to its frequent items: explode, broadcast semi-join with the
@@ -156,10 +157,15 @@ def _subset_prune_rows(spark) -> int:
 
 
 def _prepare(baskets: DataFrame, by: list[str], key: str | None) -> DataFrame:
+    """The baskets as read by every level, kept in memory and on local disk. With a
+    ``key`` the table comes out of the caller's group-by, whose shuffle output
+    already bounds recomputation after a lost executor; without one, the generated
+    basket ids must not change on recomputation, so the table is checkpointed."""
     cols = [F.col(c) for c in by]
     key_col = F.col(key).alias(KEY) if key else F.monotonically_increasing_id().alias(KEY)
     items = F.coalesce(F.col("items"), F.array().cast(baskets.schema["items"].dataType))
-    return materialize(baskets.select(*cols, key_col, items.alias("items")))
+    table = baskets.select(*cols, key_col, items.alias("items"))
+    return persist(table) if key else materialize(table)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level: int = 4, *,
@@ -183,12 +189,19 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.15, max_level:
     if items != "items":
         baskets = baskets.withColumnRenamed(items, "items")
     base = _prepare(baskets, by, key)
+    try:
+        return _mine(base, by, min_support, max_level, saved_levels or {}, on_level)
+    finally:
+        base.unpersist()
+
+
+def _mine(base: DataFrame, by: list[str], min_support: float, max_level: int,
+          saved: dict[int, DataFrame],
+          on_level: Callable[[int, DataFrame], DataFrame | None] | None) -> DataFrame:
     totals = BasketTotals(base, by)
     if totals.n_groups == 0:
         return _empty_levels(base, by)
 
-    saved = saved_levels or {}
-
     def finish(k: int, counted: DataFrame) -> DataFrame | None:
         if k in saved:
             return saved[k]
