@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketmine.operators import candidates as cand_ops
 from basketmine.operators import itemsets as itemset_ops
