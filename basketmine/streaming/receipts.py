@@ -81,9 +81,22 @@ def _committed_attempts(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
+def _batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id:09d}"
+
+
 def _batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(f"/batch_id={batch_id}/" in p + "/"
-               for p in _committed_attempts(spark, root))
+    """Whether one attempt folder of this batch holds a commit marker; only the
+    batch's own folder is listed."""
+    fs, hpath = _hadoop_fs(spark, _batch_dir(root, batch_id))
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        marker = status.getPath().toString() + "/_SUCCESS"
+        mfs, mpath = _hadoop_fs(spark, marker)
+        if status.isDirectory() and mfs.exists(mpath):
+            return True
+    return False
 
 
 def commit_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -91,7 +104,7 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> None:
     spark = df.sparkSession
     if _batch_committed(spark, root, batch_id):
         return
-    target = f"{root.rstrip('/')}/batch_id={batch_id:09d}/attempt-{uuid.uuid4().hex}"
+    target = f"{_batch_dir(root, batch_id)}/attempt-{uuid.uuid4().hex}"
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
         target)
 
@@ -316,35 +329,51 @@ def candidate_support(stream: DataFrame, candidates: DataFrame, output_path: str
                       checkpoint_path: str, trigger: dict | None = None) -> DataFrame:
     """Receipts holding each candidate itemset, kept current as lines arrive.
 
-    New (receipt, item) pairs of each micro-batch are appended to a pair log. For
-    the receipts a batch touched, the basket before the batch and after it are
-    rebuilt from the log, and the candidates newly contained (contained after, not
-    before) are counted; so a late line can complete a match and nothing counts
-    twice."""
+    Lines are grouped by receipt into Spark's keyed state store, whose state is the
+    set of items the receipt held so far; each micro-batch yields, for the receipts
+    that gained items, the basket before and after. The candidates contained after
+    but not before are the new matches (containment joins of both baskets with the
+    candidate table), so a late line can complete a match, a match counts once, and
+    replayed copies add nothing. Each micro-batch appends its counts per candidate."""
+
+    # Defined here so that it travels to the Python workers by value.
+    def _grow_basket(key, batches, state):
+        """Per receipt: the items held before this micro-batch (the state) and after it;
+        a receipt whose lines bring no new item emits nothing."""
+        import pandas as pd
+
+        before = list(state.get[0]) if state.exists else []
+        arrived = set()
+        for pdf in batches:
+            arrived.update(int(x) for x in pdf["item_id"].dropna())
+        new = arrived.difference(before)
+        if not new:
+            return
+        after = sorted(set(before) | new)
+        state.update((after,))
+        yield pd.DataFrame({"receipt_id": [int(key[0])], "before": [sorted(before)],
+                            "after": [after]})
+
     spark = stream.sparkSession
     root = output_path.rstrip("/")
-    pair_log = f"{root}/pairs"
     wanted = candidates.select("itemset").distinct()
-    pairs = (stream.where(F.col("item_id").isNotNull()).select("receipt_id", "item_id")
-             .dropDuplicates(["receipt_id", "item_id"]))
+    grown = (stream.where(F.col("item_id").isNotNull()).select("receipt_id", "item_id")
+             .groupBy("receipt_id")
+             .applyInPandasWithState(_grow_basket,
+                                     "receipt_id bigint, before array<bigint>, "
+                                     "after array<bigint>",
+                                     "items array<bigint>", "append", "NoTimeout"))
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, pair_log, batch_id)
-        log = read_committed(spark, pair_log, "receipt_id bigint, item_id bigint")
-        touched = log.where(F.col("batch_id") == batch_id).select("receipt_id").distinct()
-        history = log.join(touched, "receipt_id", "left_semi").where(
-            F.col("batch_id") <= batch_id)
-        after = history.groupBy("receipt_id").agg(
-            F.array_sort(F.collect_set("item_id")).alias("items"))
-        before = (history.where(F.col("batch_id") < batch_id).groupBy("receipt_id")
-                  .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        after = batch.select("receipt_id", F.col("after").alias("items"))
+        before = batch.select("receipt_id", F.col("before").alias("items"))
         now = support_ops.match_itemsets(after, wanted, basket_cols=["receipt_id"])
         earlier = support_ops.match_itemsets(before, wanted, basket_cols=["receipt_id"])
         new = now.join(earlier, ["receipt_id", "itemset"], "left_anti")
         commit_batch(new.groupBy("itemset").agg(F.count(F.lit(1)).alias("inc")),
                      f"{root}/matches", batch_id)
 
-    _foreach(pairs, match, checkpoint_path, trigger=trigger)
+    _foreach(grown, count, checkpoint_path, trigger=trigger)
     counts = read_committed(spark, f"{root}/matches", "itemset array<bigint>, inc bigint")
     return counts.groupBy("itemset").agg(F.sum("inc").cast("long").alias("freq"))
 
