@@ -85,6 +85,16 @@ def mine_text(lines: DataFrame, output_path: str, min_support: float = DEFAULT_M
     return rules
 
 
+def mine(spark: SparkSession, input_path: str, output_path: str,
+         min_support: float = DEFAULT_MIN_SUPPORT,
+         min_confidence: float = DEFAULT_MIN_CONFIDENCE, max_level: int = DEFAULT_MAX_LEVEL,
+         item_type: str = "int") -> DataFrame:
+    """The command-line miner as a function: basket text files at ``input_path`` in,
+    reports under ``output_path`` out (see :func:`mine_text`). Returns the rules."""
+    lines = text.read_lines(spark, input_path)
+    return mine_text(lines, output_path, min_support, min_confidence, max_level, item_type)
+
+
 def rules_from_reports(spark: SparkSession, item_path: str, itemset_path: str,
                        rule_path: str, min_confidence: float = DEFAULT_MIN_CONFIDENCE,
                        item_type: str = "int") -> DataFrame:

@@ -36,6 +36,13 @@ def _set(col: str):
     return F.array_sort(F.collect_set(col))
 
 
+def baskets_from_rows(rows: DataFrame, tid_cols: str | list[str], item_col: str) -> DataFrame:
+    """One basket per transaction key: ``(*tid_cols, items)`` with the sorted,
+    distinct non-null values of ``item_col``; ``[]`` when none is known."""
+    keys = [tid_cols] if isinstance(tid_cols, str) else list(tid_cols)
+    return rows.groupBy(*keys).agg(_set(item_col).alias("items"))
+
+
 def receipt_baskets(lines: DataFrame, *, with_store: bool = False, with_card: bool = False,
                     with_time: bool = False) -> DataFrame:
     """``(receipt_id, items)`` per distinct receipt, ``[]`` when no item is known.

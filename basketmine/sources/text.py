@@ -98,3 +98,23 @@ def item_occurrences(lines: DataFrame, item_type: str = "int", *, value: str = "
               .groupBy("item").agg(F.count(F.lit(1)).cast("long").alias("occurrences")))
     denominator = float(n) if n else float("nan")
     return counts.withColumn("ratio", F.col("occurrences").cast("double") / F.lit(denominator))
+
+
+def parse_baskets(lines: DataFrame, col: str = "value", item_type: str = "int",
+                  distinct: bool = True) -> DataFrame:
+    """Good lines as ``items`` arrays, other columns kept. ``distinct=False`` keeps
+    repeated items in line order, for occurrence counts only (such arrays are not
+    valid input for itemset mining)."""
+    classified = classify_lines(lines, item_type, col)
+    toks = F.col("tokens")
+    items = typed_basket(toks, item_type) if distinct else typed_occurrences(toks, item_type)
+    keep = [c for c in lines.columns if c != col]
+    return (classified.where(F.col("bad_token").isNull())
+            .select(*keep, items.alias("items")))
+
+
+def read_baskets(spark: SparkSession, path: str, item_type: str = "int") -> DataFrame:
+    """Basket text files at ``path`` as ``(line_id, items)``: one basket per good
+    line, with a unique id per line read."""
+    lines = spark.read.schema("value string").text(path)
+    return parse_basket_lines(lines, item_type, keep=(), with_line_id=True)

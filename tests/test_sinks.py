@@ -84,3 +84,24 @@ def test_reports_rebuild_the_rules(spark, mined, tmp_path):
     want = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"]
             for r in association_rules(mined, 0.7).collect()}
     assert got == want
+
+
+def test_mine_from_text_files(spark, tmp_path):
+    from basketmine.plans.text_jobs import mine
+    from basketmine.sources.text import read_baskets
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "part-0.txt").write_text("\n".join(NINE) + "\n")
+    rules = mine(spark, str(source), str(tmp_path / "out"))
+    assert rules.count() == 6
+    for folder in ("items", "levels", "itemsets", "rules", "quarantine"):
+        assert (tmp_path / "out" / folder).exists()
+    assert read_baskets(spark, str(source)).count() == 9
+    with pytest.raises(FileExistsError):
+        mine(spark, str(source), str(tmp_path / "out"))
+
+
+def test_parse_baskets_keeps_repeats_on_request(spark, lines_of):
+    from basketmine.sources.text import parse_baskets
+    rows = parse_baskets(lines_of(["1 1 2", "x"]), distinct=False).collect()
+    assert [list(r["items"]) for r in rows] == [[1, 1, 2]]
