@@ -187,6 +187,10 @@ def resume_mining_after_stop(spark: SparkSession, data_dir: str, min_support: fl
 
 # Daily merge of item counts.
 
+SEEN_SCHEMA = "receipt_id bigint, item_id bigint"
+COUNT_SCHEMA = "item_id bigint, freq bigint"
+
+
 class ItemCountStore:
     """Item counts over receipt baskets kept up to date batch by batch.
 
@@ -213,7 +217,10 @@ class ItemCountStore:
         done = [b for b in self.merged if _committed(self.spark, self._dir("seen", b))]
         if not done:
             return None
-        return self.spark.read.parquet(*[self._dir("seen", b) for b in done])
+        # The schema is given, so no footer is read to infer it however many
+        # batches have been merged.
+        return (self.spark.read.schema(SEEN_SCHEMA)
+                .parquet(*[self._dir("seen", b) for b in done]))
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
@@ -233,7 +240,7 @@ class ItemCountStore:
                                    & arrived["item_id"].eqNullSafe(seen["item_id"]),
                                    "left_anti")
         arrived.write.mode("errorifexists").parquet(self._dir("seen", batch))
-        increments = (self.spark.read.parquet(self._dir("seen", batch))
+        increments = (self.spark.read.schema(SEEN_SCHEMA).parquet(self._dir("seen", batch))
                       .groupBy("item_id").agg(F.count(F.lit(1)).alias("inc")))
         previous = self.counts(include_total=True)
         if previous is None:
@@ -252,7 +259,7 @@ class ItemCountStore:
         done = [b for b in self.merged if self._done(b)]
         if not done:
             return None
-        table = self.spark.read.parquet(self._dir("counts", done[-1]))
+        table = self.spark.read.schema(COUNT_SCHEMA).parquet(self._dir("counts", done[-1]))
         return table if include_total else table.where(F.col("item_id").isNotNull())
 
     def n_receipts(self) -> int:
