@@ -87,3 +87,25 @@ def test_subset_pruning_changes_no_result(spark, baskets_of, data, min_support):
     finally:
         spark.conf.unset("spark.basketmine.subsetPruneRows")
     assert pruned == brute_force(data, min_support, 4)
+
+
+def test_itemset_counts_agree_with_fpgrowth(spark, data_root):
+    import math
+    import os
+
+    from pyspark.ml.fpm import FPGrowth
+    from pyspark.sql import functions as F
+
+    from basketmine.plans.receipt_baskets import baskets
+
+    b = baskets(spark, os.path.join(data_root, "sf0.01")).where(F.size("items") > 0)
+    n = b.count()
+    mined = {tuple(r["itemset"]): r["freq"]
+             for r in frequent_itemsets(b, 0.01, 4, key="receipt_id").collect()}
+    model = FPGrowth(itemsCol="items", minSupport=0.01, minConfidence=0.5).fit(b)
+    other = {tuple(sorted(r["items"])): r["freq"] for r in model.freqItemsets.collect()
+             if len(r["items"]) <= 4}
+    # Away from the boundary the two engines must agree itemset by itemset.
+    floor = math.ceil(0.01 * n) + 1
+    assert {k: v for k, v in mined.items() if v >= floor} == {
+        k: v for k, v in other.items() if v >= floor}
