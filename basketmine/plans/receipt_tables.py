@@ -285,6 +285,7 @@ def incremental_item_support(rows: DataFrame, state_path: str) -> DataFrame:
     use_utc(spark)
     dated = persist(rows.select("receipt_id", "item_id",
                                 F.to_date("recv_at").cast("string").alias("batch")))
+    # One value per arrival date: the batches to merge, in order.
     dates = [r["batch"] for r in dated.select("batch").distinct().orderBy("batch").collect()]
     store = ItemCountStore(spark, state_path)
     for day in dates:
