@@ -50,6 +50,7 @@ def frequent_itemsets_by_candidates(baskets: DataFrame, min_support: float = 0.1
         baskets.schema["items"].dataType)).alias("items")))
     totals = BasketTotals(base, [])
     items = materialize(item_support(base, min_support=min_support))
+    item_freq = maybe_broadcast(items.select("item", "freq"))
     level = materialize(items.select(F.array("item").alias("itemset"),
                                      F.lit(1).cast("int").alias("k"),
                                      F.col("freq").cast("long").alias("freq"), "support"))
@@ -59,7 +60,8 @@ def frequent_itemsets_by_candidates(baskets: DataFrame, min_support: float = 0.1
     while n_level and k < max_level:
         k += 1
         candidates = materialize(extend_candidates(level, items))
-        counts = (match_itemsets(base, candidates)
+        # Candidates hold frequent items only, whose counts are already known.
+        counts = (match_itemsets(base, candidates, counts=item_freq)
                   .groupBy("itemset").agg(F.count(F.lit(1)).alias("freq")))
         level = materialize(totals.with_support(counts, min_support).select(
             "itemset", F.lit(k).cast("int").alias("k"),

@@ -64,16 +64,20 @@ def _anchored(candidates: DataFrame, counts: DataFrame, keys: list[str]) -> Data
 
 
 def match_itemsets(baskets: DataFrame, candidates: DataFrame, *,
-                   basket_cols: Sequence[str] = ()) -> DataFrame:
+                   basket_cols: Sequence[str] = (),
+                   counts: DataFrame | None = None) -> DataFrame:
     """Pair each basket with every candidate it contains.
 
     ``candidates`` has canonical ``itemset`` arrays (sorted, distinct, non-empty).
     Columns the candidates share with the baskets (other than ``items``) must match
     too, which restricts a candidate to a group of baskets. Returns
-    ``basket_cols``, the shared columns and ``itemset``.
+    ``basket_cols``, the shared columns and ``itemset``. ``counts`` (``item``,
+    ``freq``) may be passed when the item counts of these baskets are known; it must
+    cover every item of the candidates.
     """
     shared = [c for c in candidates.columns if c in baskets.columns and c != "items"]
-    counts = item_counts(baskets)
+    if counts is None:
+        counts = item_counts(baskets)
     cand = materialize(_anchored(candidates.select(*shared, "itemset").distinct(),
                                  counts, shared))
     n_cand = cand.count()
