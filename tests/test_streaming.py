@@ -100,3 +100,17 @@ def test_candidate_support_completes_late_matches(spark, tmp_path):
     got = {tuple(r["itemset"]): r["freq"]
            for r in streams.candidate_support(stream(spark, src), wanted, out, ckpt).collect()}
     assert got == {(10, 12): 1, (10,): 2, (12, 13): 1}
+
+
+def test_hourly_counts_survive_restart(spark, tmp_path):
+    marker = [line(-1, 1, -1, 1000.0, 1000.0), line(-2, 1, -1, 1001.0, 1001.0)]
+    everything = FILES + [[marker[0]], [marker[1]]]
+    once_src, once_out, once_ckpt = (str(tmp_path / n) for n in ("a", "a-out", "a-ckpt"))
+    land(spark, once_src, everything)
+    once = streams.hourly_item_counts(stream(spark, once_src), once_out, once_ckpt)
+    src, out, ckpt = (str(tmp_path / n) for n in ("b", "b-out", "b-ckpt"))
+    land(spark, src, everything[:2])
+    streams.hourly_item_counts(stream(spark, src), out, ckpt)
+    land(spark, src, everything)
+    again = streams.hourly_item_counts(stream(spark, src), out, ckpt)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
