@@ -82,7 +82,7 @@ class BasketTotals:
         if by:
             table = materialize(baskets.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
             self.n_groups = table.count()
-            self.table = maybe_broadcast(table, self.n_groups)
+            self.table = maybe_broadcast(table)
             self.n = None
         else:
             self.n = baskets.count()
@@ -225,7 +225,7 @@ def _mine(base: DataFrame, by: list[str], min_support: float, max_level: int,
         pruned = base.where(F.size("items") >= 2)
     else:
         frequent_items = maybe_broadcast(
-            level1.select(*by, F.col("itemset")[0].alias("item")), n1)
+            level1.select(*by, F.col("itemset")[0].alias("item")))
         pruned = (base.select(*by, KEY, F.explode("items").alias("item"))
                   .join(frequent_items, by + ["item"], "left_semi")
                   .groupBy(*by, KEY).agg(F.array_sort(F.collect_list("item")).alias("items"))
@@ -259,7 +259,7 @@ def _mine(base: DataFrame, by: list[str], min_support: float, max_level: int,
         n_previous, prev_level = n_level, level
         if k == max_level:
             break
-        kept = maybe_broadcast(level.select(*by, "itemset"), n_level)
+        kept = maybe_broadcast(level.select(*by, "itemset"))
         previous, frontier = frontier, persist(
             occurrences.where(F.size("rest") > 0).join(kept, by + ["itemset"], "left_semi"))
     frontier.unpersist()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketmine.operators.itemsets import BasketTotals, check_thresholds
-from basketmine.session import broadcast_rows_limit, materialize, maybe_broadcast
+from basketmine.session import fits_broadcast, materialize, maybe_broadcast
 
 
 def transaction_count(baskets: DataFrame) -> DataFrame:
@@ -80,17 +80,16 @@ def match_itemsets(baskets: DataFrame, candidates: DataFrame, *,
         counts = item_counts(baskets)
     cand = materialize(_anchored(candidates.select(*shared, "itemset").distinct(),
                                  counts, shared))
-    n_cand = cand.count()
     keep = [c for c in basket_cols if c not in shared]
     occurrences = baskets.select(*keep, *shared, "items", F.explode("items").alias("anchor"))
-    if n_cand > broadcast_rows_limit(baskets.sparkSession):
+    small = fits_broadcast(cand)
+    if not small:
         # The join will shuffle on the anchor: first keep only occurrences of items
         # that anchor some candidate (at most one row per distinct item, broadcast),
         # so a hot item that anchors nothing never reaches the shuffle.
         anchors = materialize(cand.select("anchor").distinct())
         occurrences = occurrences.join(maybe_broadcast(anchors), "anchor", "left_semi")
-    cand = maybe_broadcast(cand, n_cand)
-    return (occurrences.join(cand, shared + ["anchor"])
+    return (occurrences.join(F.broadcast(cand) if small else cand, shared + ["anchor"])
             .where(F.forall("itemset", lambda x: F.array_contains(F.col("items"), x)))
             .select(*keep, *shared, "itemset"))
 

@@ -10,12 +10,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a table that joins may broadcast. Frequent-itemset tables are
-# bounded by mean basket width / min_support rather than by the number of baskets,
-# but a dense basket set at a low threshold can still exceed it; then the join
-# shuffles and adaptive execution splits skewed keys.
-BROADCAST_ROWS_CONF = "spark.basketmine.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+# Largest size of a table that joins may broadcast. Frequent-itemset tables are bounded by
+# mean basket width / min_support rather than by the number of baskets, but a dense basket
+# set at a low threshold can still exceed it; then the join shuffles and adaptive execution
+# splits skewed keys.
+BROADCAST_BYTES_CONF = "spark.basketmine.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 def get_spark(app_name: str = "basketmine", master: str | None = None,
@@ -75,16 +75,18 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_rows_limit(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def table_bytes(df: DataFrame) -> int:
+    """Size of the table's values as text, a fair measure of its size in memory."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def maybe_broadcast(df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast when the table's row count is within the limit. The count is
-    taken when not given, so call this on materialized tables."""
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows <= broadcast_rows_limit(df.sparkSession):
-        return F.broadcast(df)
-    return df
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table's measured size is within the broadcast limit."""
+    value = df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None)
+    return table_bytes(df) <= (int(value) if value else DEFAULT_BROADCAST_BYTES)
+
+
+def maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Hint a broadcast when the table fits; beyond the limit the join shuffles. The size is
+    measured, so call this on materialized or persisted tables."""
+    return F.broadcast(df) if fits_broadcast(df) else df

@@ -53,11 +53,11 @@ def test_shuffle_joins_give_the_broadcast_results(spark, data_root):
                 sorted(map(tuple, matched.collect())))
 
     broadcast = run()
-    spark.conf.set("spark.basketmine.broadcastRows", "1")
+    spark.conf.set("spark.basketmine.broadcastBytes", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = run()
     finally:
-        spark.conf.unset("spark.basketmine.broadcastRows")
+        spark.conf.unset("spark.basketmine.broadcastBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled == broadcast

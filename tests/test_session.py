@@ -3,7 +3,7 @@ size check."""
 
 from __future__ import annotations
 
-from basketmine.session import (BROADCAST_ROWS_CONF, checkpoint_dir, materialize,
+from basketmine.session import (BROADCAST_BYTES_CONF, checkpoint_dir, materialize,
                                 maybe_broadcast, scratch_path)
 
 
@@ -24,12 +24,11 @@ def test_materialized_tables_cut_lineage(spark):
 
 
 def test_broadcast_only_within_the_limit(spark):
-    small = spark.range(10)
-    spark.conf.set(BROADCAST_ROWS_CONF, "5")
+    spark.conf.set(BROADCAST_BYTES_CONF, "50")
     try:
-        big_plan = spark.range(1000).join(maybe_broadcast(small, 10), "id")
+        big_plan = spark.range(1000).join(maybe_broadcast(spark.range(10)), "id")
         assert "ResolvedHint" not in big_plan._jdf.queryExecution().analyzed().toString()
-        hinted = spark.range(1000).join(maybe_broadcast(small, 3), "id")
+        hinted = spark.range(1000).join(maybe_broadcast(spark.range(3)), "id")
         assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset(BROADCAST_BYTES_CONF)
