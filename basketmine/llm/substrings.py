@@ -140,7 +140,7 @@ def _with_text(docs: DataFrame, asked: DataFrame) -> DataFrame:
     """Documents with the passages asked of them, as one list for each document."""
     wanted = asked.groupBy("id").agg(F.collect_list(
         F.struct("anchor", "passage", "first", "windows")).alias("asked"))
-    return docs.join(maybe_broadcast(materialize(wanted)), "id").select("id", "text", "asked")
+    return docs.join(wanted, "id").select("id", "text", "asked")
 
 
 def _read_passages(batches: Iterator[pa.RecordBatch], window: int,
@@ -205,8 +205,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                           f"anchor long, id {id_type}, passage long, at int, code binary"))
     matched = (shards.repartition("anchor").sortWithinPartitions("anchor", "id", "passage")
                .mapInArrow(lambda b: _match(b, window), "anchor long, passage long, at int"))
+    # Few documents hold such lines in most corpora, so their ids mostly fit a broadcast and
+    # the other texts need not move.
+    crowded = differing.where(F.col("_n") > SHARD_PASSAGES)
+    holders = maybe_broadcast(materialize(crowded.select("id").distinct()))
     single = materialize(
-        _with_text(docs, differing.where(F.col("_n") > SHARD_PASSAGES))
+        _with_text(docs.join(holders, "id", "left_semi"), crowded)
         .mapInArrow(lambda b: _read_passages(b, window, single=True),
                     f"anchor long, id {id_type}, passage long, at int, code long"))
     compared = (single.join(single.groupBy("code").agg(F.min("id").alias("_least")), "code")
@@ -254,9 +258,9 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                     text_col: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their text, and the columns ``n_words``
     (before the cut) and ``n_removed``, which replace columns of these names."""
-    spans = maybe_broadcast(materialize(repeated_spans(
+    spans = materialize(repeated_spans(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window)
-        .select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))))
+        .select(F.col("id").alias("_id"), F.col("spans").alias("_spans")))
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     rows = docs.select(kept).join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id")
     at = kept.index(text_col)
