@@ -45,7 +45,10 @@ def approx_frequent_items(baskets: DataFrame, min_support: float, eps: float) ->
     mean_width = occurrences / n
     # Count error <= 3.5 / M * occurrences, i.e. support error <= 3.5 * width / M.
     tracked = math.ceil(SKETCH_ERROR_FACTOR * mean_width / (eps / 2))
-    tracked = min(SKETCH_MAX_TRACKED, max(1024, 1 << (tracked - 1).bit_length()))
+    tracked = max(1024, 1 << (tracked - 1).bit_length())
+    if tracked > SKETCH_MAX_TRACKED:
+        raise ValueError(f"eps {eps} needs a sketch of {tracked} items for baskets of "
+                         f"{mean_width:.1f} items; the largest has {SKETCH_MAX_TRACKED}")
     cutoff = min_support - eps / 2
     k = min(tracked, math.ceil(mean_width / max(cutoff, 1e-12)) + 1)
     sketch = baskets.select(F.explode("items").alias("item")).agg(
@@ -98,7 +101,8 @@ def top_pairs(baskets: DataFrame, n: int, key: str | None = None) -> DataFrame:
 
     The ``r`` most frequent items, with ``r`` the smallest count giving ``n`` pairs,
     form ``r (r - 1) / 2`` candidate pairs; the ``n``-th largest of their counts is a
-    lower bound of the ``n``-th largest pair count overall. Mining pairs at that
+    lower bound of the ``n``-th largest pair count overall. When fewer than ``n`` of them
+    occur, twice as many items are taken, until ``n`` do or all items are in. Mining at that
     support therefore holds every pair of the top ``n``, and nothing rarer is
     counted. Memory is bounded by the miner's, never by all pairs."""
     base = materialize(baskets.select(*([key] if key else []), "items"))
@@ -106,14 +110,19 @@ def top_pairs(baskets: DataFrame, n: int, key: str | None = None) -> DataFrame:
     r = 2
     while r * (r - 1) // 2 < n:
         r += 1
-    counts = support_ops.item_counts(base)
-    top_items = counts.orderBy(F.col("freq").desc(), F.col("item")).limit(r)
-    candidates = materialize(candidate_pairs(top_items))
-    counted = support_ops.itemset_support(base.select("items"), candidates)
-    # At most r (r - 1) / 2 counts, a small fixed number for a given n.
-    freqs = sorted((row["freq"] for row in counted.select("freq").collect()), reverse=True)
-    bound = freqs[n - 1] if len(freqs) >= n and n_baskets else 0
-    threshold = bound / n_baskets if n_baskets else 0.0
+    counts = materialize(support_ops.item_counts(base))
+    n_items = counts.count()
+    while True:
+        top_items = counts.orderBy(F.col("freq").desc(), F.col("item")).limit(r)
+        counted = support_ops.itemset_support(base.select("items"),
+                                              materialize(candidate_pairs(top_items)))
+        best = [row["freq"] for row in
+                counted.select("freq").orderBy(F.col("freq").desc()).limit(n).collect()]
+        if len(best) == n or r >= n_items:
+            break
+        r *= 2
+    # With all items in, fewer than n pairs occur at all, and all of them are the answer.
+    threshold = (best[-1] if len(best) == n else 1) / max(n_baskets, 1)
     mined = itemset_ops.frequent_itemsets(base, threshold, 2, key=key)
     pairs = materialize(mined.where(F.col("k") == 2))
     top = pairs.orderBy(F.col("freq").desc(), F.col("itemset")).limit(n)

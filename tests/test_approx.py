@@ -90,3 +90,17 @@ def test_vectors_place_held_out_pairs_closer_than_random(spark, baskets_of):
     within = [sim(a, b) for a, b in pairs if (a <= 4) == (b <= 4)]
     across = [sim(a, b) for a, b in pairs if (a <= 4) != (b <= 4)]
     assert sum(within) / len(within) > sum(across) / len(across)
+
+
+def test_unreachable_sketch_error_is_refused(baskets_of):
+    with pytest.raises(ValueError, match="eps"):
+        approx.approx_frequent_items(baskets_of([[1, 2], [1]]), 0.5, 1e-9)
+
+
+def test_top_pairs_widen_until_enough_pairs_occur(baskets_of):
+    # The most frequent items never meet, so the pairs are among the rarer ones.
+    baskets = baskets_of([[1], [1], [1], [2], [2], [2], [3, 4], [3, 4], [5, 6]])
+    got = [tuple(r) for r in approx.top_pairs(baskets, 1, key="receipt_id").collect()]
+    assert got == [(3, 4, 2)]
+    assert {tuple(r) for r in approx.top_pairs(baskets, 9, key="receipt_id").collect()} == {
+        (3, 4, 2), (5, 6, 1)}

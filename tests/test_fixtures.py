@@ -14,7 +14,7 @@ from basketmine.operators.support import itemset_support
 from basketmine.sources.text import (item_occurrences, line_counts, parse_basket_lines,
                                      quarantine_bad_lines)
 
-# The nine-basket worked example of the Apriori literature.
+# The nine-basket worked example of the itemset-mining literature.
 NINE = ["1 2 5", "2 4", "2 3", "1 2 4", "1 3", "2 3", "1 3", "1 2 3 5", "1 2 3"]
 
 
@@ -149,3 +149,19 @@ def test_bad_parameters_raise(nine, kwargs):
 def test_bad_confidence_raises(nine):
     with pytest.raises(ValueError):
         association_rules(frequent_itemsets(nine, 0.15, 2), 1.2)
+
+
+def test_a_token_with_a_carriage_return_is_bad(lines_of):
+    from basketmine.sources.text import quarantine_bad_lines
+
+    lines = lines_of(["1 2\r", "1 2"]).selectExpr("'f' as feed", "value", "0L as offset")
+    assert [r["value"] for r in quarantine_bad_lines(lines).collect()] == ["1 2\r"]
+
+
+def test_source_names_are_trimmed_of_all_white_space(spark):
+    from basketmine.plans.requests import validate_requests
+
+    request = spark.sql("""select 1L as run_id, timestamp'2026-01-05' as requested_at,
+        '\tBasket_Lines ' as source_table, 'line' as basket_by, 'item' as item_by,
+        0.1D as min_support, 0.5D as min_confidence, 2 as max_level, 'a' as output_path""")
+    assert validate_requests(request).first()["valid"]

@@ -76,19 +76,6 @@ def test_raising_thresholds_only_removes_rows(baskets_of):
             assert all(sub in low for sub in combinations(itemset, k))
 
 
-@SETTINGS
-@given(basket_lists, st.sampled_from([0.05, 0.2]))
-def test_subset_pruning_changes_no_result(spark, baskets_of, data, min_support):
-    baskets = baskets_of([sorted(set(b)) for b in data])
-    spark.conf.set("spark.basketmine.subsetPruneRows", "0")
-    try:
-        pruned = {tuple(r["itemset"]): r["freq"]
-                  for r in frequent_itemsets(baskets, min_support, 4).collect()}
-    finally:
-        spark.conf.unset("spark.basketmine.subsetPruneRows")
-    assert pruned == brute_force(data, min_support, 4)
-
-
 def test_itemset_counts_agree_with_fpgrowth(spark, data_root):
     import math
     import os

@@ -114,3 +114,15 @@ def test_hourly_counts_survive_restart(spark, tmp_path):
     land(spark, src, everything)
     again = streams.hourly_item_counts(stream(spark, src), out, ckpt)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_a_line_from_the_future_closes_no_window(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    files = [[line(1, 1, 10, 0.0, 0.1), line(9, 1, 10, 720.0, 0.1)],
+             [line(2, 1, 10, 0.2, 0.3)], [line(3, 1, 10, 0.4, 0.5)],
+             [line(8, 1, 99, 2000.0, 2000.0)], [line(8, 2, 99, 2001.0, 2001.0)]]
+    land(spark, src, files)
+    result = streams.hourly_item_counts(stream(spark, src), out, ckpt)
+    counts = {r["window_start"]: r["n_receipts"]
+              for r in result.where("item_id = 10").collect()}
+    assert counts == {T0: 3, T0 + dt.timedelta(hours=720): 1}

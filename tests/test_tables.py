@@ -64,13 +64,37 @@ def test_daily_merges_equal_a_full_count(spark, tmp_path):
             (1, 12, "2026-01-06"), (3, None, "2026-01-06"), (2, 10, "2026-01-07"),
             (4, 11, "2026-01-07"), (4, 11, "2026-01-07")]
     df = spark.createDataFrame(rows, "receipt_id long, item_id long, batch string")
-    store = ItemCountStore(spark, str(tmp_path / "state"))
+    path = str(tmp_path / "state")
     for day in ("2026-01-05", "2026-01-06", "2026-01-07", "2026-01-06"):
+        store = ItemCountStore(spark, path)  # as a new process would
         store.merge(day, df.where(F.col("batch") == day))
     got = {r["item_id"]: (r["freq"], r["support"]) for r in store.supports().collect()}
     assert got == {10: (2, 0.5), 11: (2, 0.5), 12: (1, 0.25)}
 
 
+def test_merge_cut_off_between_its_writes_is_completed(spark, tmp_path, monkeypatch):
+    days = {"2026-01-05": [(1, 10), (2, 10)], "2026-01-06": [(2, 11), (3, 10)]}
+    path, attempt = str(tmp_path / "state"), ItemCountStore._attempt
+
+    def stop(self, table, batch):
+        if table == "counts" and batch == "2026-01-06":
+            raise InterruptedError
+        return attempt(self, table, batch)
+
+    def merge(day):
+        ItemCountStore(spark, path).merge(
+            day, spark.createDataFrame(days[day], "receipt_id long, item_id long"))
+
+    merge("2026-01-05")
+    with monkeypatch.context() as patch:
+        patch.setattr(ItemCountStore, "_attempt", stop)
+        with pytest.raises(InterruptedError):
+            merge("2026-01-06")
+    merge("2026-01-06")
+    got = {r["item_id"]: r["freq"] for r in ItemCountStore(spark, path).supports().collect()}
+    assert got == {10: 3, 11: 1}
+
+
 def test_audit_of_a_correct_and_a_damaged_table(spark, baskets_of):
     baskets = baskets_of(DATA)
     stored = frequent_itemsets(baskets, 0.2, 4)
