@@ -187,79 +187,74 @@ def resume_mining_after_stop(spark: SparkSession, data_dir: str, min_support: fl
 
 # Daily merge of item counts.
 
-SEEN_SCHEMA = "receipt_id bigint, item_id bigint"
+SEEN_SCHEMA = "receipt_id bigint, item_id bigint, bucket bigint"
 COUNT_SCHEMA = "item_id bigint, freq bigint"
+# Receipts whose seen items share a folder. Receipt ids rise with time, so a day's lines
+# touch few folders.
+BUCKET_RECEIPTS = 100_000
 
 
 class ItemCountStore:
     """Item counts over receipt baskets kept up to date batch by batch.
 
-    State under ``path``: ``seen/batch=<b>/`` holds the (receipt, item) pairs first
-    seen in batch ``b``, plus one row with a null item for each receipt first seen
-    in it; ``counts/batch=<b>/`` is the item-count table after merging batch ``b``
-    (an upsert by item_id of the previous table with the batch's increments), whose
-    row with a null item_id carries ``N``. A batch whose count table is committed is
-    skipped, so merging a day again changes nothing.
+    State under ``path``: ``seen/batch=<b>/`` holds the (receipt, item) pairs first seen in
+    batch ``b``, in folders by receipt range, plus one row with a null item for each receipt
+    first seen in it; ``counts/batch=<b>/`` holds what the batch adds to the item counts,
+    with the new receipts under a null item. Both are written as fresh attempts and count
+    once they are committed, so any process can go on from the folder, a merge cut off
+    between the two is completed, and merging a batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = path.rstrip("/")
-        self.merged: list[str] = []
 
-    def _dir(self, table: str, batch: str) -> str:
-        return f"{self.root}/{table}/batch={batch}"
+    def _committed(self, table: str) -> dict[str, str]:
+        """The committed folder of each batch."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return {}
+        found = {s.getPath().getName(): _committed_attempt(self.spark, s.getPath().toString())
+                 for s in fs.listStatus(root) if s.isDirectory()}
+        return {name.removeprefix("batch="): path for name, path in found.items() if path}
 
-    def _done(self, batch: str) -> bool:
-        return _committed(self.spark, self._dir("counts", batch))
+    def _attempt(self, table: str, batch: str) -> str:
+        return f"{self.root}/{table}/batch={batch}/attempt={uuid.uuid4().hex}"
 
-    def _seen(self) -> DataFrame | None:
-        done = [b for b in self.merged if _committed(self.spark, self._dir("seen", b))]
-        if not done:
-            return None
-        # The schema is given, so no footer is read to infer it however many
-        # batches have been merged.
-        return (self.spark.read.schema(SEEN_SCHEMA)
-                .parquet(*[self._dir("seen", b) for b in done]))
+    def _read(self, table: str, schema: str, paths: list[str]) -> DataFrame:
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+                .parquet(*paths).drop("batch", "attempt"))
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
-        if self._done(batch):
-            if batch not in self.merged:
-                self.merged.append(batch)
+        if _committed_attempt(self.spark, f"{self.root}/counts/batch={batch}"):
             return
-        # Receipt markers carry a null item, so one anti-join on (receipt, item)
-        # finds both the new pairs and the new receipts.
-        arrived = (rows.select("receipt_id", "item_id")
-                   .unionByName(rows.select("receipt_id", F.lit(None).cast("long")
-                                            .alias("item_id")))
-                   .distinct())
-        seen = self._seen()
-        if seen is not None:
-            arrived = arrived.join(seen, arrived["receipt_id"].eqNullSafe(seen["receipt_id"])
-                                   & arrived["item_id"].eqNullSafe(seen["item_id"]),
-                                   "left_anti")
-        arrived.write.mode("errorifexists").parquet(self._dir("seen", batch))
-        increments = (self.spark.read.schema(SEEN_SCHEMA).parquet(self._dir("seen", batch))
-                      .groupBy("item_id").agg(F.count(F.lit(1)).alias("inc")))
-        previous = self.counts(include_total=True)
-        if previous is None:
-            counts = increments.select("item_id", F.col("inc").cast("long").alias("freq"))
-        else:
-            on = previous["item_id"].eqNullSafe(increments["item_id"])
-            counts = (previous.join(increments, on, "full_outer")
-                      .select(F.coalesce(previous["item_id"], increments["item_id"])
-                              .alias("item_id"),
-                              (F.coalesce("freq", F.lit(0)) + F.coalesce("inc", F.lit(0)))
-                              .cast("long").alias("freq")))
-        counts.write.mode("errorifexists").parquet(self._dir("counts", batch))
-        self.merged.append(batch)
+        seen = self._committed("seen")
+        if batch not in seen:
+            # Receipt markers carry a null item, so one anti-join on (receipt, item)
+            # finds both the new pairs and the new receipts.
+            arrived = (rows.select("receipt_id", F.explode(F.array(
+                F.col("item_id"), F.lit(None).cast("long"))).alias("item_id")).distinct()
+                .withColumn("bucket", F.floor(F.col("receipt_id") / BUCKET_RECEIPTS)))
+            if seen:
+                touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
+                earlier = self._read("seen", SEEN_SCHEMA, list(seen.values())).where(F.col("bucket").isin(touched))
+                arrived = arrived.join(earlier, (arrived["receipt_id"] == earlier["receipt_id"])
+                                       & arrived["item_id"].eqNullSafe(earlier["item_id"]),
+                                       "left_anti")
+            seen[batch] = self._attempt("seen", batch)
+            arrived.write.partitionBy("bucket").parquet(seen[batch])
+        (self._read("seen", SEEN_SCHEMA, [seen[batch]]).groupBy("item_id")
+         .agg(F.count(F.lit(1)).alias("freq")).write.parquet(self._attempt("counts", batch)))
 
     def counts(self, include_total: bool = False) -> DataFrame | None:
-        done = [b for b in self.merged if self._done(b)]
-        if not done:
+        paths = list(self._committed("counts").values())
+        if not paths:
             return None
-        table = self.spark.read.schema(COUNT_SCHEMA).parquet(self._dir("counts", done[-1]))
+        table = (self._read("counts", COUNT_SCHEMA, paths)
+                 .groupBy("item_id").agg(F.sum("freq").alias("freq")))
         return table if include_total else table.where(F.col("item_id").isNotNull())
 
     def n_receipts(self) -> int:
