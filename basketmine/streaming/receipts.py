@@ -209,6 +209,13 @@ def current_item_support(spark: SparkSession, root: str) -> DataFrame:
                          .alias("support"))
 
 
+def _with_event_time(rows: DataFrame, delay: str) -> DataFrame:
+    """Rows with ``window_start`` as event time. Only lines sold before they arrived move the
+    watermark: one with a clock in the future would close windows that still receive lines."""
+    on_time = F.coalesce(F.col("sold_at") <= F.col("recv_at"), F.lit(False))
+    return rows.where(on_time).withWatermark("window_start", delay).union(rows.where(~on_time))
+
+
 def hourly_item_counts(stream: DataFrame, output_path: str, checkpoint_path: str,
                        allowance_hours: int = 2, trigger: dict | None = None) -> DataFrame:
     """Receipts per (hour of sale, item), counting lines that arrive before the
@@ -216,9 +223,8 @@ def hourly_item_counts(stream: DataFrame, output_path: str, checkpoint_path: str
     use_utc(stream.sparkSession)
     delay = f"{allowance_hours + 2} hours"
     start = F.date_trunc("hour", F.col("sold_at"))
-    timed = (stream.where(F.col("sold_at").isNotNull())
-             .withColumn("window_start", start)
-             .withWatermark("window_start", delay))
+    timed = _with_event_time(stream.where(F.col("sold_at").isNotNull())
+                             .withColumn("window_start", start), delay)
     counting = timed.where(
         F.col("item_id").isNotNull()
         & (F.col("recv_at") < F.col("window_start")
@@ -241,7 +247,7 @@ def _closed_baskets(stream: DataFrame, start: Column | None, allowance: str,
     timed = stream.where(F.col("sold_at").isNotNull())
     if start is not None:
         timed = timed.withColumn("window_start", start)
-    timed = timed.withWatermark("window_start", delay)
+    timed = _with_event_time(timed, delay)
     counting = timed.where(F.col("item_id").isNotNull()
                            & (F.col("recv_at") < F.col("window_start") + F.expr(allowance)))
     return counting.groupBy("window_start", "receipt_id").agg(
