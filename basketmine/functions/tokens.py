@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Separators between items on a line: one or more spaces or tabs.
 SEPARATOR_PATTERN = "[ \\t]+"
 # Shape of a good integer token: optional minus, then ASCII digits.
-INTEGER_TOKEN_PATTERN = "^-?[0-9]+$"
+INTEGER_TOKEN_PATTERN = r"\A-?[0-9]+\z"
 
 ITEM_TYPES = ("int", "bigint", "string")
 

@@ -1,6 +1,6 @@
 """Candidate generation and the candidate route of the level loop.
 
-The candidate route is the classic Apriori pass: candidates of level ``k + 1`` are
+The candidate route is the classic level-wise pass: candidates of level ``k + 1`` are
 the frequent ``k``-itemsets extended by one frequent item; each candidate is counted
 by containment in the baskets and kept at the threshold. It gives the same rows as
 :func:`basketmine.operators.itemsets.frequent_itemsets` (which counts only the

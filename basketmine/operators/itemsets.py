@@ -1,4 +1,4 @@
-"""Level-wise frequent-itemset mining (Apriori) on DataFrames.
+"""Level-wise frequent-itemset mining on DataFrames.
 
 A basket table has an ``items`` column of sorted, duplicate-free arrays, optional
 grouping columns (mine every group against its own basket count) and optionally a
@@ -20,9 +20,6 @@ Plan per run:
    ``rest`` by one item, counts the new itemsets, keeps the frequent ones and
    semi-joins the frontier to them. Every prefix of a frequent sorted itemset is
    frequent, so this finds them all while counting only combinations that occur.
-5. From level 3, when the previous level is large, the extensions are first
-   semi-joined with the Apriori candidates (every ``(k-1)``-subset frequent), so
-   occurrences that cannot be frequent never reach the counting shuffle.
 
 Only ``N``, one row count per level and the join-side sizes reach the driver.
 Calling :func:`frequent_itemsets` runs Spark jobs (one per level) and returns a
@@ -42,10 +39,6 @@ from basketmine.session import materialize, maybe_broadcast, persist
 
 KEY = "_basket"
 
-# Previous-level size from which candidates are pruned by their subsets before
-# counting (smaller levels are cheaper to count than to prune).
-SUBSET_PRUNE_CONF = "spark.basketmine.subsetPruneRows"
-DEFAULT_SUBSET_PRUNE_ROWS = 10_000
 
 
 def check_thresholds(min_support: float | None = None, min_confidence: float | None = None,
@@ -130,32 +123,6 @@ def _count(occurrences: DataFrame, by: list[str], k: int, totals: BasketTotals,
     return _shape(totals.with_support(counts, min_support).withColumn("k", F.lit(k)), by)
 
 
-def apriori_candidates(level: DataFrame, by: list[str], k: int) -> DataFrame:
-    """Candidates of size ``k`` from the frequent ``(k-1)``-itemsets: two itemsets
-    sharing their first ``k-2`` items give their union, kept when every
-    ``(k-1)``-subset is frequent (Agrawal and Srikant's candidate generation).
-    The prefix join is an equi-join on the shared prefix."""
-    prefix = F.slice("itemset", 1, k - 2)
-    last = F.element_at("itemset", -1)
-    left = level.select(*by, prefix.alias("_prefix"), F.col("itemset"), last.alias("_a"))
-    right = level.select(*by, prefix.alias("_prefix"), last.alias("_b"))
-    joined = (left.join(right, by + ["_prefix"]).where(F.col("_a") < F.col("_b"))
-              .select(*by, F.concat("itemset", F.array("_b")).alias("itemset")))
-    subsets = (joined.select(*by, "itemset", F.posexplode("itemset").alias("_pos", "_x"))
-               .where(F.col("_pos") < k - 2)
-               .select(*by, "itemset",
-                       F.filter("itemset", lambda x, i: i != F.col("_pos")).alias("_sub")))
-    present = subsets.join(level.select(*by, F.col("itemset").alias("_sub")), by + ["_sub"],
-                           "left_semi")
-    complete = present.groupBy(*by, "itemset").agg(F.count(F.lit(1)).alias("_n"))
-    return complete.where(F.col("_n") == k - 2).select(*by, "itemset")
-
-
-def _subset_prune_rows(spark) -> int:
-    value = spark.conf.get(SUBSET_PRUNE_CONF, None)
-    return int(value) if value else DEFAULT_SUBSET_PRUNE_ROWS
-
-
 def _prepare(baskets: DataFrame, by: list[str], key: str | None) -> DataFrame:
     """The baskets as read by every level, kept in memory and on local disk. With a
     ``key`` the table comes out of the caller's group-by, whose shuffle output
@@ -238,16 +205,9 @@ def _mine(base: DataFrame, by: list[str], min_support: float, max_level: int,
         .where(F.size("rest") > 0))
 
     previous = None
-    n_previous = n1
-    prev_level = level1
     for k in range(2, max_level + 1):
         occurrences = _extend(frontier, by)
-        counted = occurrences
-        if k >= 3 and k not in saved and n_previous >= _subset_prune_rows(base.sparkSession):
-            candidates = materialize(apriori_candidates(prev_level, by, k))
-            counted = occurrences.join(maybe_broadcast(candidates), by + ["itemset"],
-                                       "left_semi")
-        level = finish(k, _count(counted, by, k, totals, min_support))
+        level = finish(k, _count(occurrences, by, k, totals, min_support))
         if level is None:
             break
         n_level = level.count()
@@ -256,7 +216,6 @@ def _mine(base: DataFrame, by: list[str], min_support: float, max_level: int,
         if n_level == 0:
             break
         levels.append(level)
-        n_previous, prev_level = n_level, level
         if k == max_level:
             break
         kept = maybe_broadcast(level.select(*by, "itemset"))

@@ -3,6 +3,7 @@ intermediate tables and choosing between broadcast and shuffle joins."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketmine-ckpt-"))
     return sc.getCheckpointDir()
