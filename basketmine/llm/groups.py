@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.session import materialize
+from basketmine.session import materialize, maybe_broadcast
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,9 +48,10 @@ def block_pairs(members: DataFrame, key: str, id_col: str, block_rows: int) -> D
     """Divide groups of more than ``block_rows`` rows into blocks and give every pair of
     blocks, as ``left`` and ``right``, the rows of both. Smaller groups are one block, 0.
     Rows get their own ``block``."""
-    large = (members.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > block_rows)
-             .select("_key", F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")))
+    large = maybe_broadcast(materialize(
+        members.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > block_rows)
+        .select("_key", F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks"))))
     blocks = F.coalesce("_blocks", F.lit(1))
     return (members.join(large, F.col(key) == F.col("_key"), "left")
             .withColumn("block", F.pmod(F.xxhash64(id_col), blocks).cast("int"))
