@@ -6,13 +6,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketmine.operators import candidates as cand_ops
 from basketmine.operators import itemsets as itemset_ops
+from basketmine.operators import revenue as revenue_ops
+from basketmine.operators import sequences as sequence_ops
 from basketmine.plans import sql
-from basketmine.plans.receipt_baskets import baskets
-from basketmine.session import materialize
+from basketmine.plans.receipt_baskets import baskets, lines, products
+from basketmine.session import materialize, scratch_path
 from basketmine.sources import receipts as src
+from basketmine.sources import reports
 
 # Support thresholds tried by the threshold search, largest first.
 THRESHOLD_GRID = (0.2, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001)
@@ -73,6 +77,31 @@ def store_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: flo
                                          by=["store_id"], key="receipt_id")
 
 
+def level_reports_by_store(spark: SparkSession, data_dir: str, min_support: float = 0.02,
+                           max_level: int = 3, path: str | None = None) -> DataFrame:
+    """Write every store's frequent itemsets of two or more items as text, one folder per
+    store and size, to a new folder and read them back."""
+    target = path or scratch_path(spark, "store-reports")
+    mined = store_frequent_itemsets(spark, data_dir, min_support, max_level)
+    reports.write_levels(mined, target, by=["store_id"])
+    return reports.read_level_reports(spark, target, by="store_id int")
+
+
+def high_revenue_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.01,
+                          max_level: int = 4) -> DataFrame:
+    """Itemsets that bring in at least ``min_share`` of the revenue at list prices."""
+    sales = src.item_revenue(lines(spark, data_dir), products(spark, data_dir))
+    return revenue_ops.high_revenue_itemsets(sales, min_share, max_level)
+
+
+def frequent_purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.15,
+                                max_level: int = 4) -> DataFrame:
+    """Items that card holders buy one visit after another, in order of purchase."""
+    visits = baskets(spark, data_dir, with_card=True, with_time=True).where(
+        F.col("card_id").isNotNull() & F.col("sold_at").isNotNull())
+    return sequence_ops.frequent_sequences(visits, min_support, max_level)
+
+
 def segment_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.02,
                               max_level: int = 2) -> DataFrame:
     """Frequent items and pairs per household segment of card holders."""
@@ -136,3 +165,48 @@ STORE_FREQUENT_ITEMSETS_SQL = sql.itemsets_sql(
 SEGMENT_FREQUENT_ITEMSETS_SQL = sql.itemsets_sql(
     _SEGMENT_PAIRS, "SELECT g, count(*)::DOUBLE AS n FROM receipt_segment GROUP BY g", 0.02, 2,
     prefix=[("receipt_segment", _RECEIPT_SEGMENT)], group="segment")
+LEVEL_REPORTS_BY_STORE_SQL = (
+    f"SELECT store_id, k, array_to_string(itemset, ',') AS itemset, support "
+    f"FROM ({STORE_FREQUENT_ITEMSETS_SQL}) WHERE k >= 2")
+HIGH_REVENUE_ITEMSETS_SQL = """
+WITH sold AS (SELECT DISTINCT receipt_id AS t, line_no, item_id AS i, qty FROM receipt_lines),
+p AS (SELECT t, i, sum(qty * list_price) AS u FROM sold JOIN products ON item_id = i
+      WHERE qty >= 1 AND list_price > 0 AND isfinite(list_price) GROUP BY t, i),
+total AS (SELECT sum(u) AS u FROM p),
+worth AS (SELECT t, sum(u) AS u FROM p GROUP BY t),
+q AS (SELECT * FROM p WHERE i IN (
+      SELECT i FROM p JOIN worth w USING (t) GROUP BY i
+      HAVING sum(w.u) >= 0.0099 * (SELECT u FROM total))),
+o2 AS (SELECT x.t, [x.i, y.i] AS s, y.i AS last, x.u + y.u AS u
+       FROM q x JOIN q y ON x.t = y.t AND y.i > x.i),
+o3 AS (SELECT x.t, list_append(s, y.i) AS s, y.i AS last, x.u + y.u AS u
+       FROM o2 x JOIN q y ON x.t = y.t AND y.i > x.last),
+o4 AS (SELECT x.t, list_append(s, y.i) AS s, y.i AS last, x.u + y.u AS u
+       FROM o3 x JOIN q y ON x.t = y.t AND y.i > x.last),
+o AS (SELECT [i] AS s, u FROM q UNION ALL SELECT s, u FROM o2 UNION ALL SELECT s, u FROM o3
+      UNION ALL SELECT s, u FROM o4)
+SELECT s AS itemset, len(s)::INTEGER AS k, count(*)::BIGINT AS n_receipts, sum(u) AS revenue,
+       sum(u) / (SELECT u FROM total) AS share
+FROM o GROUP BY s HAVING share >= 0.01::DOUBLE"""
+
+
+def _sequences_sql(min_support: float, max_level: int) -> str:
+    frequent = f"HAVING count(*)::DOUBLE / (SELECT n FROM nb) >= {min_support!r}::DOUBLE"
+    parts = ["""r AS (SELECT min(card_id) AS c, min(sold_at) AS t,
+                      list_distinct(list(item_id)) AS items FROM receipt_lines
+               GROUP BY receipt_id HAVING c IS NOT NULL AND t IS NOT NULL)""",
+             "nb AS (SELECT count(DISTINCT c)::DOUBLE AS n FROM r)",
+             "p AS (SELECT DISTINCT c, t, unnest(items) AS i FROM r)",
+             "o1 AS (SELECT c, [i] AS s, min(t) AS t FROM p GROUP BY c, i)",
+             f"f1 AS (SELECT s, count(*) AS freq FROM o1 GROUP BY s {frequent})"]
+    for k in range(2, max_level + 1):
+        parts += [f"""o{k} AS (SELECT o.c, list_append(o.s, p.i) AS s, min(p.t) AS t
+                  FROM o{k - 1} o JOIN f{k - 1} USING (s) JOIN p ON p.c = o.c AND p.t > o.t
+                  WHERE [p.i] IN (SELECT s FROM f1) GROUP BY o.c, o.s, p.i)""",
+                  f"f{k} AS (SELECT s, count(*) AS freq FROM o{k} GROUP BY s {frequent})"]
+    union = " UNION ALL ".join(f"SELECT * FROM f{k}" for k in range(1, max_level + 1))
+    return (f"WITH {', '.join(parts)} SELECT s AS sequence, len(s)::INTEGER AS k, "
+            f"freq::BIGINT AS freq, freq::DOUBLE / (SELECT n FROM nb) AS support FROM ({union})")
+
+
+FREQUENT_PURCHASE_SEQUENCES_SQL = _sequences_sql(0.15, 4)

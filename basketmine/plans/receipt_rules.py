@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.keys import strip_space
+from basketmine.operators import companions as companion_ops
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
@@ -195,6 +196,41 @@ def brand_rules_by_card(spark: SparkSession, data_dir: str, min_support: float =
     return rule_ops.association_rules(itemsets, min_confidence)
 
 
+def card_item_rules(spark: SparkSession, data_dir: str, min_support: float = 0.15,
+                    min_confidence: float = 0.7, max_level: int = 4) -> DataFrame:
+    """Rules between items over each loyalty card's whole history."""
+    carded = lines(spark, data_dir).where(F.col("card_id").isNotNull())
+    itemsets = itemset_ops.frequent_itemsets(
+        src.baskets_from_rows(carded, "card_id", "item_id"), min_support, max_level, key="card_id")
+    return rule_ops.association_rules(itemsets, min_confidence)
+
+
+def cross_level_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02,
+                      min_confidence: float = 0.5, max_level: int = 3) -> DataFrame:
+    """Rules that link items with whole categories. Itemsets that hold an item together with
+    its own category say nothing and give no rule."""
+    catalogue = products(spark, data_dir)
+    itemsets = materialize(itemset_ops.frequent_itemsets(
+        src.mixed_baskets(lines(spark, data_dir), catalogue), min_support, max_level,
+        key="receipt_id"))
+    own = catalogue.select(F.concat(F.lit("item:"), F.col("item_id").cast("string")).alias("_entry"),
+                           F.concat(F.lit("category:"), "category").alias("_own"))
+    empty = (itemsets.where(F.col("k") >= 2).select("itemset", F.explode("itemset").alias("_entry"))
+             .join(own, "_entry").where(F.array_contains("itemset", F.col("_own")))
+             .select(F.col("itemset").alias("_whole")).distinct())
+    whole = F.array_sort(F.concat("antecedent", "consequent"))
+    n_items = F.size(F.filter("_whole", lambda e: e.startswith("item:")))
+    return (rule_ops.association_rules(itemsets, min_confidence).withColumn("_whole", whole)
+            .where((n_items > 0) & (n_items < F.size("_whole"))).join(empty, "_whole", "left_anti").drop("_whole"))
+
+
+def item_companions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every item the ``n`` others that most often share its receipts."""
+    found = companion_ops.companions(baskets(spark, data_dir), n)
+    return found.select(F.col("item").alias("item_id"), "rank",
+                        F.col("companion").alias("companion_id"), "n_together", "similarity")
+
+
 def format_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02,
                  min_confidence: float = 0.5, max_level: int = 3) -> DataFrame:
     """Rules mined separately for every store format."""
@@ -247,6 +283,29 @@ _CARD_BRAND_PAIRS = (f"SELECT DISTINCT l.card_id AS t, {_BRAND} AS i FROM receip
 BRAND_RULES_BY_CARD_SQL = sql.rules_sql(
     _CARD_BRAND_PAIRS, "SELECT count(DISTINCT card_id)::DOUBLE AS n FROM receipt_lines", 0.3, 3,
     0.8, item_sql_type="VARCHAR")
+CARD_ITEM_RULES_SQL = sql.rules_sql(
+    "SELECT DISTINCT card_id AS t, item_id AS i FROM receipt_lines "
+    "WHERE card_id IS NOT NULL AND item_id IS NOT NULL",
+    "SELECT count(DISTINCT card_id)::DOUBLE AS n FROM receipt_lines", 0.15, 4, 0.7)
+CROSS_LEVEL_RULES_SQL = sql.rules_sql(
+    "SELECT DISTINCT receipt_id AS t, 'item:' || item_id AS i FROM receipt_lines "
+    "WHERE item_id IS NOT NULL UNION ALL SELECT DISTINCT receipt_id, 'category:' || category "
+    "FROM receipt_lines JOIN products USING (item_id)", sql.RECEIPT_TOTALS, 0.02, 3, 0.5,
+    item_sql_type="VARCHAR", where="""
+WHERE list_sum([starts_with(e, 'item:')::INTEGER FOR e IN antecedent || consequent])
+      BETWEEN 1 AND len(antecedent || consequent) - 1
+  AND NOT EXISTS (SELECT 1 FROM products
+                  WHERE list_has_all(r.antecedent || r.consequent,
+                                     ['item:' || item_id, 'category:' || category]))""")
+ITEM_COMPANIONS_SQL = f"""
+WITH p AS ({sql.RECEIPT_PAIRS}), n AS (SELECT i, count(*) AS freq FROM p GROUP BY i),
+both_of AS (SELECT x.i AS a, y.i AS b, count(*) AS freq
+            FROM p x JOIN p y ON x.t = y.t AND x.i <> y.i GROUP BY ALL),
+measured AS (SELECT a, b, o.freq, o.freq::DOUBLE / (x.freq + y.freq - o.freq)::DOUBLE AS similarity
+             FROM both_of o JOIN n x ON x.i = a JOIN n y ON y.i = b)
+SELECT a AS item_id, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b)::INTEGER AS rank,
+       b AS companion_id, freq::BIGINT AS n_together, similarity
+FROM measured QUALIFY rank <= 5"""
 _RECEIPT_FORMAT = ("SELECT r.receipt_id, s.format AS g FROM (SELECT receipt_id, "
                    "min(store_id) AS store_id FROM receipt_lines GROUP BY receipt_id) r "
                    "JOIN stores s USING (store_id)")

@@ -194,6 +194,22 @@ COUNT_SCHEMA = "item_id bigint, freq bigint"
 BUCKET_RECEIPTS = 100_000
 
 
+def committed_batches(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The committed folder of each batch of a table that is written batch by batch."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    found = {s.getPath().getName(): _committed_attempt(spark, s.getPath().toString())
+             for s in fs.listStatus(root) if s.isDirectory()}
+    return {name.removeprefix("batch="): path for name, path in found.items() if path}
+
+
+def batch_attempt(table_path: str, batch: str) -> str:
+    """A new folder for one attempt at writing a batch."""
+    return f"{table_path}/batch={batch}/attempt={uuid.uuid4().hex}"
+
+
 class ItemCountStore:
     """Item counts over receipt baskets kept up to date batch by batch.
 
@@ -210,18 +226,10 @@ class ItemCountStore:
         self.root = path.rstrip("/")
 
     def _committed(self, table: str) -> dict[str, str]:
-        """The committed folder of each batch."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return {}
-        found = {s.getPath().getName(): _committed_attempt(self.spark, s.getPath().toString())
-                 for s in fs.listStatus(root) if s.isDirectory()}
-        return {name.removeprefix("batch="): path for name, path in found.items() if path}
+        return committed_batches(self.spark, f"{self.root}/{table}")
 
     def _attempt(self, table: str, batch: str) -> str:
-        return f"{self.root}/{table}/batch={batch}/attempt={uuid.uuid4().hex}"
+        return batch_attempt(f"{self.root}/{table}", batch)
 
     def _read(self, table: str, schema: str, paths: list[str]) -> DataFrame:
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
@@ -249,6 +257,12 @@ class ItemCountStore:
         (self._read("seen", SEEN_SCHEMA, [seen[batch]]).groupBy("item_id")
          .agg(F.count(F.lit(1)).alias("freq")).write.parquet(self._attempt("counts", batch)))
 
+    def baskets(self, last_batch: str) -> DataFrame:
+        """``(receipt_id, items)`` of all receipts as of the end of a merged batch."""
+        paths = [path for batch, path in self._committed("seen").items() if batch <= last_batch]
+        return (self._read("seen", SEEN_SCHEMA, paths).groupBy("receipt_id")
+                .agg(F.array_sort(F.collect_list("item_id")).alias("items")))
+
     def counts(self, include_total: bool = False) -> DataFrame | None:
         paths = list(self._committed("counts").values())
         if not paths:
@@ -297,6 +311,82 @@ def incremental_item_support_merge(spark: SparkSession, data_dir: str,
     return incremental_item_support(lines(spark, data_dir), target)
 
 
+# Monthly refresh of frequent itemsets.
+
+CHANGE_SCHEMA = "month date, itemset array<bigint>, change string, freq bigint, support double"
+
+
+class FrequentItemsetStore:
+    """Frequent itemsets of all receipts so far, brought up to date batch by batch.
+
+    State under ``path``: ``lines/`` holds the receipts' items (see :class:`ItemCountStore`),
+    ``itemsets/batch=<b>/`` what is frequent after batch ``b``, and ``changes/batch=<b>/`` what
+    became frequent or stopped being so with it. Batches are named by date and merged in
+    order. A batch is done once its changes are committed; until then any process can take
+    up the merge, and after that merging it again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, min_support: float, max_level: int):
+        itemset_ops.check_thresholds(min_support=min_support, max_level=max_level)
+        self.spark = spark
+        self.root = path.rstrip("/")
+        self.receipts = ItemCountStore(spark, f"{self.root}/lines")
+        self.min_support, self.max_level = min_support, max_level
+
+    def itemsets(self, before: str | None = None) -> DataFrame | None:
+        """The itemsets that are frequent now, or were before a batch; None without any batch."""
+        stored = committed_batches(self.spark, f"{self.root}/itemsets")
+        batches = [b for b in stored if before is None or b < before]
+        return self.spark.read.parquet(stored[max(batches)]) if batches else None
+
+    def merge(self, batch: str, rows: DataFrame) -> None:
+        """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
+        if batch in committed_batches(self.spark, f"{self.root}/changes"):
+            return
+        self.receipts.merge(batch, rows)
+        baskets_df = materialize(self.receipts.baskets(batch))
+        if batch not in committed_batches(self.spark, f"{self.root}/itemsets"):
+            itemset_ops.frequent_itemsets(
+                baskets_df, self.min_support, self.max_level, key="receipt_id"
+            ).write.parquet(batch_attempt(f"{self.root}/itemsets", batch))
+        stored = committed_batches(self.spark, f"{self.root}/itemsets")
+        now, before = self.spark.read.parquet(stored[batch]), self.itemsets(batch)
+        changed = now.withColumn("change", F.lit("entered"))
+        if before is not None:
+            left = support_ops.itemset_support(
+                baskets_df, before.join(now, "itemset", "left_anti").select("itemset"))
+            changed = changed.join(before, "itemset", "left_anti").unionByName(
+                left.withColumn("change", F.lit("left")))
+        (changed.select(F.lit(batch).cast("date").alias("month"), "itemset", "change", "freq",
+                        "support")
+         .write.parquet(batch_attempt(f"{self.root}/changes", batch)))
+
+    def changes(self) -> DataFrame:
+        """What every batch changed."""
+        paths = committed_batches(self.spark, f"{self.root}/changes").values()
+        if not paths:
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        return (self.spark.read.schema(CHANGE_SCHEMA).option("basePath", f"{self.root}/changes")
+                .parquet(*paths).drop("batch", "attempt"))
+
+
+def refresh_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                              max_level: int = 4, state_path: str | None = None) -> DataFrame:
+    """Merge the receipt lines of each month of arrival into the stored frequent itemsets and
+    return which itemsets became frequent or stopped being so, month by month."""
+    from basketmine.session import scratch_path
+    use_utc(spark)
+    store = FrequentItemsetStore(spark, state_path or scratch_path(spark, "frequent-itemsets"),
+                                 min_support, max_level)
+    rows = lines(spark, data_dir).withColumn(
+        "_month", F.trunc(F.to_date("recv_at"), "month").cast("string"))
+    # One value per month of arrival.
+    months = [r["_month"] for r in rows.select("_month").distinct().orderBy("_month").collect()]
+    for month in months:
+        store.merge(month, rows.where(F.col("_month") == month))
+    return store.changes()
+
+
 # Audit of a stored itemset table.
 
 def audit_itemsets(baskets_df: DataFrame, stored: DataFrame, min_support: float,
@@ -331,3 +421,25 @@ def audit_itemsets(baskets_df: DataFrame, stored: DataFrame, min_support: float,
 # What the jobs return, as DuckDB SQL over the tables (see basketmine.plans.sql).
 
 MINE_RECEIPTS_TO_TABLES_SQL = sql.itemsets_sql(sql.RECEIPT_PAIRS, sql.RECEIPT_TOTALS, 0.01, 4)
+
+_MONTH = "date_trunc('month', recv_at AT TIME ZONE 'UTC')::DATE"
+_MONTHLY_ITEMSETS = sql.itemsets_sql(
+    "SELECT DISTINCT g, receipt_id AS t, item_id AS i FROM so_far WHERE item_id IS NOT NULL",
+    "SELECT g, count(DISTINCT receipt_id)::DOUBLE AS n FROM so_far GROUP BY g", 0.01, 4,
+    prefix=[("months", f"SELECT DISTINCT {_MONTH} AS g FROM receipt_lines"),
+            ("so_far", f"SELECT g, receipt_id, item_id FROM receipt_lines JOIN months "
+                       f"ON {_MONTH} <= g")], group="month")
+REFRESH_FREQUENT_ITEMSETS_SQL = f"""
+WITH f AS MATERIALIZED ({_MONTHLY_ITEMSETS}),
+months AS (SELECT {_MONTH} AS g, lag({_MONTH}) OVER (ORDER BY {_MONTH}) AS before
+           FROM receipt_lines GROUP BY {_MONTH}),
+b AS (SELECT g, receipt_id, list_distinct(list(item_id)) AS items
+      FROM receipt_lines JOIN months ON {_MONTH} <= g GROUP BY g, receipt_id),
+gone AS (SELECT m.g, f.itemset FROM f JOIN months m ON m.before = f.month
+         WHERE NOT EXISTS (SELECT 1 FROM f now WHERE now.month = m.g AND now.itemset = f.itemset))
+SELECT f.month, itemset, 'entered' AS change, freq, support FROM f JOIN months m ON m.g = f.month
+WHERE NOT EXISTS (SELECT 1 FROM f old WHERE old.month = m.before AND old.itemset = f.itemset)
+UNION ALL
+SELECT g, itemset, 'left', count(*) FILTER (WHERE list_has_all(items, itemset))::BIGINT AS n,
+       n::DOUBLE / count(*)::DOUBLE
+FROM gone JOIN b USING (g) GROUP BY g, itemset"""

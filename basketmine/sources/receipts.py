@@ -100,6 +100,28 @@ def card_brand_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
                     "n_receipts"))
 
 
+def mixed_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``(receipt_id, items)``: the receipt's items, as ``item:<id>``, and the categories of
+    those in the catalogue, as ``category:<name>``."""
+    joined = _with_products(lines.select("receipt_id", "item_id"), products, ["category"])
+    entries = F.array(F.concat(F.lit("item:"), F.col("item_id").cast("string")),
+                      F.concat(F.lit("category:"), "category"))
+    return baskets_from_rows(joined.select("receipt_id", F.explode(entries).alias("entry")),
+                             "receipt_id", "entry")
+
+
+def item_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``(receipt_id, item, revenue)`` at list prices. Copied lines count once; lines without
+    a quantity or a known price above zero are left out."""
+    price = F.col("list_price")
+    priced = maybe_broadcast(products.where((price > 0) & (price < float("inf")))
+                             .select("item_id", "list_price"))
+    sold = (lines.where(F.col("qty") >= 1).select("receipt_id", "line_no", "item_id", "qty")
+            .dropDuplicates(["receipt_id", "line_no"]))
+    return (sold.join(priced, "item_id").groupBy("receipt_id", F.col("item_id").alias("item"))
+            .agg(F.sum(F.col("qty") * price).alias("revenue")))
+
+
 def receipts_with_format(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Receipt baskets (with ``store_id``) and their store's format; receipts of
     unknown stores are left out."""

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketmine.operators.itemsets import frequent_itemsets
-from basketmine.plans.receipt_tables import (ItemCountStore, ResumableMining, audit_itemsets,
-                                             mine_to_tables)
+from basketmine.plans.receipt_tables import (FrequentItemsetStore, ItemCountStore,
+                                             ResumableMining, audit_itemsets, mine_to_tables)
 
 DATA = [[1, 2, 3], [1, 2], [2, 3], [1, 3], [1, 2, 3, 4], [4], [2, 4], [1, 2, 4], [], [3]]
 
@@ -106,3 +106,37 @@ def test_audit_of_a_correct_and_a_damaged_table(spark, baskets_of):
               for r in audit_itemsets(baskets, damaged, 0.2, 4).collect()}
     assert report[(1,)] == (99, 5)
     assert all(v[0] is None for k, v in report.items() if len(k) == 3)
+
+
+@pytest.mark.parametrize("stopped", [None, "lines", "itemsets"])
+def test_monthly_refresh_goes_on_in_a_new_process(spark, tmp_path, monkeypatch, stopped):
+    months = {"2026-01-01": [(1, 1), (1, 2), (2, 1), (3, None)],
+              "2026-02-01": [(3, 3), (3, 1), (4, 3), (5, 3), (6, 3), (2, 1)],
+              "2026-03-01": [(7, 2), (1, 3)]}
+    rows = {m: spark.createDataFrame(r, "receipt_id long, item_id long") for m, r in months.items()}
+    where, current = str(tmp_path), set()
+
+    def store():
+        return FrequentItemsetStore(spark, where, 0.3, 3)
+
+    for month, batch in rows.items():
+        if stopped:
+            # A merge that ends after it wrote one of its tables.
+            cut = store()
+            cut.receipts.merge(month, batch)
+            if stopped == "itemsets":
+                monkeypatch.setattr(cut, "itemsets", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    cut.merge(month, batch)
+        store().merge(month, batch)
+        store().merge(month, batch)
+        changed = store().changes().where(F.col("month") == month).collect()
+        for r in changed:
+            (current.add if r["change"] == "entered" else current.remove)(tuple(r["itemset"]))
+        so_far = [pair for m, pairs in months.items() if m <= month for pair in pairs]
+        baskets = (spark.createDataFrame(so_far, "receipt_id long, item_id long")
+                   .groupBy("receipt_id").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+        expected = _table(frequent_itemsets(baskets, 0.3, 3))
+        assert current == set(expected)
+        assert _table(store().itemsets()) == expected
+    assert store().changes().where("change = 'left'").count() > 0
