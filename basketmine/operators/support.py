@@ -90,7 +90,7 @@ def match_itemsets(baskets: DataFrame, candidates: DataFrame, *,
         anchors = materialize(cand.select("anchor").distinct())
         occurrences = occurrences.join(maybe_broadcast(anchors), "anchor", "left_semi")
     return (occurrences.join(F.broadcast(cand) if small else cand, shared + ["anchor"])
-            .where(F.forall("itemset", lambda x: F.array_contains(F.col("items"), x)))
+            .where(F.size(F.array_except("itemset", "items")) == 0)
             .select(*keep, *shared, "itemset"))
 
 
