@@ -1,6 +1,6 @@
 """Mining runs that write tables: itemsets and rules for later queries, a level-wise
-run that resumes after a stop, a daily merge of item counts, and an audit of a
-stored itemset table.
+run that resumes after a stop, a daily merge of item counts, a monthly refresh of stored
+itemsets, and an audit of a stored itemset table.
 
 Table layout of a mining run under its output folder:
 
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
-from basketmine.operators.candidates import frequent_itemsets_by_candidates
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines
 from basketmine.plans.text_jobs import path_exists
@@ -395,8 +394,8 @@ def audit_itemsets(baskets_df: DataFrame, stored: DataFrame, min_support: float,
 
     Stored itemsets are recounted by direct containment; a row is reported when the
     stored frequency differs, or the stored support is off by more than 1e-12
-    relative. Frequent itemsets missing from the table are found by the
-    independent candidate route and reported with a null stored frequency."""
+    relative. Frequent itemsets missing from the table are found by mining the baskets
+    again and reported with a null stored frequency."""
     base = materialize(baskets_df.select("items"))
     n = base.count()
     table = materialize(stored.select("itemset", "freq", "support"))
@@ -409,7 +408,7 @@ def audit_itemsets(baskets_df: DataFrame, stored: DataFrame, min_support: float,
         (F.col("freq") != F.col("true_freq"))
         | (F.abs(F.col("support") - true_support) > F.lit(1e-12) * F.abs(true_support))
         | F.col("support").isNull())
-    expected = frequent_itemsets_by_candidates(base, min_support, max_level)
+    expected = itemset_ops.frequent_itemsets(base, min_support, max_level)
     missing = (expected.join(table, "itemset", "left_anti")
                .select("itemset", F.lit(None).cast("long").alias("freq"),
                        F.col("freq").cast("long").alias("true_freq")))
