@@ -191,13 +191,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     with ``id`` and ``text`` that have any."""
     id_type = docs.schema["id"].dataType.simpleString()
     every = _passages(docs, window)
-    shared = (every.groupBy("anchor").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
-              .where("_a != _b").select("anchor"))
+    # Tables are saved before a join on a key that very many rows may share, such as the anchor
+    # of a common line: only then can the join split the rows of that key.
+    shared = materialize(
+        every.groupBy("anchor").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
+        .where("_a != _b").select("anchor"))
     places = materialize(every.join(shared, "anchor"))
     known = materialize(
         places.groupBy("anchor", "passage")
-        .agg(F.min(F.struct("id", "first")).alias("_o"), F.max("windows").alias("windows"))
-        .select("anchor", "passage", "_o.*", "windows"))
+        .agg(F.min(F.struct("id", "first")).alias("_o"), F.max("windows").alias("windows"),
+             F.max("id").alias("_last"))
+        .select("anchor", "passage", "_o.*", "windows", "_last"))
     crowds = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     differing = known.join(crowds, "anchor")
     shards = (_with_text(docs, differing.where(F.col("_n") <= SHARD_PASSAGES))
@@ -213,12 +217,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         _with_text(docs.join(holders, "id", "left_semi"), crowded)
         .mapInArrow(lambda b: _read_passages(b, window, single=True),
                     f"anchor long, id {id_type}, passage long, at int, code long"))
-    compared = (single.join(single.groupBy("code").agg(F.min("id").alias("_least")), "code")
+    repeated = materialize(
+        single.groupBy("code").agg(F.min("id").alias("_least"), F.max("id").alias("_most"))
+        .where("_least < _most").select("code", "_least"))
+    compared = (single.join(repeated, "code")
                 .where(F.col("id") > F.col("_least")).select("anchor", "passage", "at"))
     partly = (matched.union(compared).groupBy("anchor", "passage")
               .agg(F.collect_list("at").alias("at")))
-    owners = known.select("anchor", "passage", F.col("id").alias("_owner")).join(
-        partly, ["anchor", "passage"], "left")
+    owners = materialize(
+        known.select("anchor", "passage", F.col("id").alias("_owner"), "_last")
+        .join(partly, ["anchor", "passage"], "left")
+        .where("_owner < _last or at is not null").drop("_last"))
     covered = F.when(F.col("id") > F.col("_owner"), F.array(F.struct(
         F.col("first"), (F.col("first") + F.col("windows") + window - 1).alias("last"))))
     covered = covered.otherwise(F.transform("at", lambda at: F.struct(
