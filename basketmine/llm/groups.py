@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from basketmine.session import materialize, maybe_broadcast
 
+# Tasks over which the links of one id are dealt out.
+SALTS = 32
+
+
+def _lookup(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add ``least`` from a table with one row per key, or null. The pairs of one key are
+    dealt out over ``SALTS`` tasks, as very many may share it."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    return (pairs.withColumn("_salt", F.pmod(F.xxhash64("id", "to"), F.lit(SALTS)).cast("int"))
+            .join(table.select(key, "least", salts), [key, "_salt"], "left").drop("_salt"))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id that is not the smallest of its component, from a
@@ -20,19 +31,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points the larger neighbours of every id at its smallest one, then does the
     same for the smaller neighbours, until every id points at the smallest id it can reach.
-    The number of rounds grows with the logarithm of the longest chain. Rows stay spread
-    over tasks: an id with very many links only ever contributes its minimum."""
+    The number of rounds grows with the logarithm of the longest chain. Only ids in the
+    middle of a chain, and ids with several smaller neighbours, are looked up, and their
+    links are spread over tasks."""
     high, low = F.greatest("a", "b"), F.least("a", "b")
     pairs = materialize(links.select(high.alias("id"), low.alias("to"))
                         .where("id != to").distinct())
     state = None
     while True:
-        reach = (pairs.union(pairs.select(F.col("to"), F.col("id")))
-                 .groupBy(F.col("id").alias("to")).agg(F.min("to").alias("least")))
-        large = pairs.join(reach, "to").select("id", F.least("to", "least").alias("to"))
-        small = large.groupBy("id").agg(F.min("to").alias("least"))
+        middle = (pairs.union(pairs.select("to", "id")).groupBy(F.col("id").alias("to"))
+                  .agg(F.min("to").alias("least"), F.max("to").alias("_most"))
+                  .where("least < to and to < _most"))
+        large = _lookup(pairs, middle, "to").select("id", F.coalesce("least", "to").alias("to"))
+        forked = (large.groupBy("id").agg(F.min("to").alias("least"), F.max("to").alias("_most"))
+                  .where("least < _most"))
         pairs = materialize(
-            large.join(small, "id")
+            _lookup(large, forked, "id").withColumn("least", F.coalesce("least", "to"))
             .select(F.explode(F.array(
                 F.struct(F.col("id"), F.col("least").alias("to")),
                 F.struct(F.col("to").alias("id"), F.col("least").alias("to")))).alias("p"))

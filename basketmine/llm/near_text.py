@@ -143,9 +143,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
              .mapInArrow(lambda batches: _confirm(batches, shingle_words, percent),
                          f"a {id_type}, b {id_type}"))
     components = connected_components(links)
-    whole = classes.select(*same, "least").join(
+    # Saved first: a join with a saved table can split the rows of a set with very many copies.
+    whole = materialize(classes.select(*same, "least").join(
         components.withColumnRenamed("id", "least"), "least", "left").select(
-        *same, F.coalesce("component", "least").alias("component"))
+        *same, F.coalesce("component", "least").alias("component")))
     return (signed.select("id", *same).join(whole, same, "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
