@@ -12,15 +12,18 @@ _TOKEN = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 CONTAINERS = frozenset("""html head title body main article section div nav header footer aside
 form fieldset button select textarea menu dialog ul ol dl table thead tbody tfoot figure
 details""".split())
 BLOCKS = frozenset("""p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote figcaption
 summary address hr option legend""".split())
-# Elements and class or id words that mark what surrounds an article.
+# Elements that hold the article: their classes tell of the page's layout, not of them.
+PAGE_TAGS = frozenset(("html", "body"))
+ARTICLE_TAGS = frozenset(("main", "article"))
+# Elements and class, id or role names that mark what surrounds an article.
 CHROME_TAGS = frozenset("""head nav header footer aside form fieldset button select textarea menu
 dialog""".split())
 CHROME_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner promo promotion
@@ -30,21 +33,36 @@ disqus respond replies share sharing social related recommended recommendations
 subscription newsletter signup login popup modal overlay widget widgets pagination pager skip
 search copyright""".split())
 
+# Words that may stand beside them in a name: "share-box" is chrome, while "no-sidebar" and
+# "comments-open" tell of an element that holds more.
+BOX_WORDS = frozenset("""area bar block box button buttons container form item items links list
+panel section site slot unit wrap wrapper""".split())
+
+
+def _names_chrome(name: str) -> bool:
+    """Whether a whole class, id or role name stands for chrome."""
+    words = set(re.findall(r"[a-z]+", name))
+    return bool(words & CHROME_WORDS) and words <= CHROME_WORDS | BOX_WORDS
+
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
     """The tag, with "!" before it where it marks chrome. The header of an article is part
     of the article."""
-    chrome = tag in CHROME_TAGS
-    words = set()
-    if attributes:
-        for groups in _NAMES.findall(attributes):
-            words.update(re.split(r"[^a-z]+", "".join(groups).lower()))
-        chrome = chrome or bool(_HIDDEN.search(attributes))
-    if in_article and not (words - {"header"}) & CHROME_WORDS and tag == "header":
+    if tag in PAGE_TAGS:
         return tag
+    chrome = tag in CHROME_TAGS and not (in_article and tag == "header")
+    names: set[str] = set()
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
+        name, value = name.lower(), "".join(values).lower()
+        if name in ("class", "id", "role"):
+            names.update(value.split())
+        elif name == "hidden" or name == "style" and _UNSEEN.search(value):
+            chrome = True
     if in_article:
-        words.discard("header")
-    return f"!{tag}" if chrome or words & CHROME_WORDS else tag
+        names = {name.replace("header", "") for name in names}
+    if tag not in ARTICLE_TAGS:
+        chrome = chrome or any(map(_names_chrome, names))
+    return f"!{tag}" if chrome else tag
 
 
 def text_blocks(page: str | None) -> Iterator[tuple[str, str]]:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketmine.llm import near_vectors, top_vectors
+from basketmine.llm.html import text_blocks
 from basketmine.llm.warc import derive_records, write_warc
 from basketmine.llm.wrappers import align, extract_main_text, fold
 
@@ -88,6 +89,21 @@ def test_article_text_without_its_surroundings(spark):
     assert extract_main_text(df.where("false")).count() == 0
 
 
+def test_layout_classes_do_not_hide_the_article():
+    def shown(page):
+        return [text for place, text in text_blocks(page) if "!" not in place]
+
+    for page in ("<body class='home right-sidebar'><p>Text", "<div class='content no-sidebar'><p>Text",
+                 "<article class='post comments-open'><p>Text", "<main id=search><p>Text",
+                 "<div class=overflow-hidden><p>Text", "<article><div class=header-box><p>Text",
+                 "<div aria-hidden='false'><p>Text", "<div data-state=hidden title='display: none'><p>Text"):
+        assert shown(page) == ["Text"], page
+    for page in ("<div class='left sidebar'><p>Text", "<div id=cookie-banner><p>Text",
+                 "<div hidden><p>Text", "<div class=a style='color:red; display:none'><p>Text",
+                 "<article hidden><p>Text", "<div role=navigation><p>Text"):
+        assert shown(page) == [], page
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     head = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a/",
             "WARC-Payload-Digest": "sha1:ABC"}
