@@ -18,6 +18,7 @@ html are read.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -33,21 +34,22 @@ from basketmine.session import materialize, maybe_broadcast
 # Groups in which the streams of one host are aligned before their wrappers are.
 ALIGNMENT_GROUPS = 16
 _LONGEST_GROUP = 6
-NODE = "struct<slot:string,repeated:boolean,optional:boolean,low:long,high:long>"
+FIELDS = ("slot", "repeated", "optional", "low", "high", "pages")
+NODE = "struct<slot:string,repeated:boolean,optional:boolean,low:long,high:long,pages:long>"
 
 
 def fold(stream: list[tuple[str, int]]) -> list[list]:
     """Fold runs of repeated slot groups into one group. Nodes are [slot, repeated, optional,
-    low, high]; low and high bound the hashes of the slot's texts, so a text that never
-    changes has equal bounds."""
+    low, high, pages]; low and high bound the hashes of the slot's texts on that many pages,
+    so a text that never changes has equal bounds."""
     nodes: list[list] = []
     for slot, digest in stream:
-        nodes.append([slot, False, False, digest, digest])
+        nodes.append([slot, False, False, digest, digest, 1])
         for size in range(1, min(_LONGEST_GROUP, len(nodes) // 2) + 1):
             last, before = nodes[-size:], nodes[-2 * size:-size]
             if all(a[0] == b[0] for a, b in zip(last, before)):
                 for a, b in zip(before, last):
-                    a[1:] = [True, a[2] or b[2], min(a[3], b[3]), max(a[4], b[4])]
+                    a[1:5] = [True, a[2] or b[2], min(a[3], b[3]), max(a[4], b[4])]
                 del nodes[-size:]
                 break
     return nodes
@@ -59,7 +61,7 @@ def align(wrapper: list[list], stream: list[list]) -> list[list]:
     match = SequenceMatcher(None, [n[0] for n in wrapper], [n[0] for n in stream], autojunk=False)
     for kind, a, b, c, d in match.get_opcodes():
         if kind == "equal":
-            merged += [[x[0], x[1] or y[1], x[2] or y[2], min(x[3], y[3]), max(x[4], y[4])]
+            merged += [[x[0], x[1] or y[1], x[2] or y[2], min(x[3], y[3]), max(x[4], y[4]), x[5] + y[5]]
                        for x, y in zip(wrapper[a:b], stream[c:d])]
         else:
             merged += [[n[0], n[1], True, *n[3:]] for n in [*wrapper[a:b], *stream[c:d]]]
@@ -67,18 +69,20 @@ def align(wrapper: list[list], stream: list[list]) -> list[list]:
     for node in merged:
         if folded and folded[-1][0] == node[0]:
             last = folded[-1]
-            last[1:] = [True, last[2] and node[2], min(last[3], node[3]), max(last[4], node[4])]
+            last[1:] = [True, last[2] and node[2], min(last[3], node[3]), max(last[4], node[4]),
+                        last[5] + node[5]]
         else:
             folded.append(node)
     return folded
 
 
-def article_slots(wrapper: list[list], pages: int) -> list[str]:
-    """Slots of the wrapper that hold the article."""
+def article_slots(wrapper: list[list]) -> list[str]:
+    """Slots of the wrapper that hold the article. A slot of a single page cannot be told to
+    stay the same."""
     open_slots = [n for n in wrapper if "!" not in n[0]]
     inner = [n for n in open_slots if {"article", "main"} & set(n[0].split("/"))]
     if not inner:
-        changing = [n for n in open_slots if pages < 2 or n[3] != n[4]]
+        changing = [n for n in open_slots if n[5] < 2 or n[3] != n[4]]
         inner = changing or open_slots
     return sorted({n[0] for n in inner})
 
@@ -94,56 +98,61 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes = fold([(slot, zlib.crc32(text.encode("utf-8", "replace")))
                           for slot, text in text_blocks(page)])
-            key = (_host(url), tuple((n[0], n[1]) for n in nodes))
-            known = seen.setdefault(key, [0, nodes])
-            known[0] += 1
-            for a, b in zip(known[1], nodes):
-                a[3:] = [min(a[3], b[3]), max(a[4], b[4])]
-        rows = [{"host": host, "pages": n, "nodes": [dict(zip(
-            ("slot", "repeated", "optional", "low", "high"), x)) for x in nodes]}
-            for (host, _), (n, nodes) in seen.items()]
+            known = seen.setdefault((_host(url), tuple((n[0], n[1]) for n in nodes)), nodes)
+            if known is not nodes:
+                for a, b in zip(known, nodes):
+                    a[3:] = [min(a[3], b[3]), max(a[4], b[4]), a[5] + 1]
+        rows = [{"host": host, "stream": hashlib.sha256(repr(shape).encode()).hexdigest()[:32],
+                 "nodes": [dict(zip(FIELDS, n)) for n in nodes]}
+                for (host, shape), nodes in seen.items()]
         yield pa.RecordBatch.from_pylist(rows, schema=_STREAM_SCHEMA)
 
 
-_STREAM_SCHEMA = pa.schema([("host", pa.string()), ("pages", pa.int64()), ("nodes", pa.list_(
+_STREAM_SCHEMA = pa.schema([("host", pa.string()), ("stream", pa.string()), ("nodes", pa.list_(
     pa.struct([("slot", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()),
-               ("low", pa.int64()), ("high", pa.int64())])))])
+               ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])))])
 
 
-def _align_all(rows: pd.DataFrame) -> tuple[int, list[list]]:
+def _align_all(rows: pd.DataFrame, order: str) -> list[list]:
+    """One wrapper for all rows, taken in a fixed order so that it is the same in every run."""
     wrapper = None
-    for nodes in rows["nodes"]:
-        stream = [[n["slot"], n["repeated"], n["optional"], n["low"], n["high"]] for n in nodes]
+    for nodes in rows.sort_values(order)["nodes"]:
+        stream = [[node[field] for field in FIELDS] for node in nodes]
         wrapper = stream if wrapper is None else align(wrapper, stream)
-    return int(rows["pages"].sum()), wrapper or []
+    return wrapper or []
+
+
+def distinct_streams(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """One row per host and different stream. Every node has the bounds of its own texts over
+    all pages with that stream, however the pages are spread."""
+    nodes = (pages.select(F.col(url_col), F.col(html_col))
+             .mapInArrow(_streams, f"host string, stream string, nodes array<{NODE}>")
+             .select("host", "stream", F.posexplode("nodes").alias("at", "node"))
+             .groupBy("host", "stream", "at", "node.slot", "node.repeated", "node.optional")
+             .agg(F.min("node.low").alias("low"), F.max("node.high").alias("high"),
+                  F.sum("node.pages").alias("pages")))
+    return nodes.groupBy("host", "stream").agg(
+        F.sort_array(F.collect_list(F.struct("at", *FIELDS))).alias("nodes"))
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: its wrapper's ``nodes``, ``pages`` and the article's ``slots``."""
-    streams = pages.select(F.col(url_col), F.col(html_col)).mapInArrow(
-        _streams, f"host string, pages long, nodes array<{NODE}>")
-    slots = F.col("nodes")["slot"]
-    distinct = (streams.groupBy("host", slots.alias("_slots"), F.col("nodes")["repeated"].alias("_r"))
-                .agg(F.sum("pages").alias("pages"), F.min("nodes").alias("nodes"),
-                     F.max("nodes").alias("other")))
-    both = distinct.select("host", F.pmod(F.xxhash64("_slots"), F.lit(ALIGNMENT_GROUPS)).alias("_g"),
-                           F.explode(F.array(
-                               F.struct("pages", "nodes"),
-                               F.struct(F.lit(0).cast("long").alias("pages"),
-                                        F.col("other").alias("nodes")))).alias("s"))
+    """One row per host: its wrapper's ``nodes`` and the article's ``slots``."""
+    streams = distinct_streams(pages, url_col, html_col).withColumn(
+        "part", F.pmod(F.xxhash64("stream"), F.lit(ALIGNMENT_GROUPS)))
 
     def partial(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        n, wrapper = _align_all(rows)
-        return pd.DataFrame({"host": [key[0]], "pages": [n], "nodes": [[dict(zip(
-            ("slot", "repeated", "optional", "low", "high"), x)) for x in wrapper]]})
+        wrapper = _align_all(rows, "stream")
+        return pd.DataFrame({"host": [key[0]], "part": [key[1]],
+                             "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]]})
 
     def whole(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        n, wrapper = _align_all(rows)
-        return partial(key, rows).assign(slots=[article_slots(wrapper, n)])
+        wrapper = _align_all(rows, "part")
+        return pd.DataFrame({"host": [key[0]], "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]],
+                             "slots": [article_slots(wrapper)]})
 
-    schema = f"host string, pages long, nodes array<{NODE}>"
-    return (both.select("host", "_g", "s.*").groupBy("host", "_g").applyInPandas(partial, schema)
-            .groupBy("host").applyInPandas(whole, f"{schema}, slots array<string>"))
+    return (streams.groupBy("host", "part")
+            .applyInPandas(partial, f"host string, part long, nodes array<{NODE}>")
+            .groupBy("host").applyInPandas(whole, f"host string, nodes array<{NODE}>, slots array<string>"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -104,6 +105,18 @@ def test_layout_classes_do_not_hide_the_article():
         assert shown(page) == [], page
 
 
+def test_texts_that_change_on_any_page_are_kept(spark):
+    # In the order of their first texts, the first and last page have the same heading.
+    heads = ["Same", "Other", "Third", "Same"]
+    first = sorted("abcd", key=lambda text: zlib.crc32(text.encode()))
+    rows = [(i, "http://c.example/", f"<div><p>{text}</p><h2>{head}</h2></div>")
+            for i, (text, head) in enumerate(zip(first, heads))]
+    spread = spark.sparkContext.parallelize(rows, 4).toDF("page_id long, url string, html string")
+    for pages in (spread, spread.coalesce(1)):
+        texts = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+        assert texts == {i: f"{text}\n{head}" for i, (text, head) in enumerate(zip(first, heads))}
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     head = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a/",
             "WARC-Payload-Digest": "sha1:ABC"}
