@@ -4,15 +4,15 @@ A page is read as a stream of text slots, each named by its place among the elem
 Repeated slots are folded into groups. The streams of one host are then aligned one after
 another: where two agree, the slot stays; where they differ, it becomes optional; a slot
 that repeats in one of them becomes a repeated group. The outcome is one expression without
-alternatives per host, its wrapper. The slots of the article are chosen on the wrapper: those
-inside an article or main element if the host has one, else those outside menus, adverts
-and the like whose text changes from page to page. The choice then applies to every page
-of the host.
+alternatives, the wrapper. A host has one for its pages with text in an article or main
+element and one for its plain pages, as they come from different templates. The slots of the
+article are chosen on the wrapper: those inside the article or main element, and on plain
+pages those outside menus, adverts and the like whose text changes from page to page.
 
 Hosts are first reduced to their different streams, with partial counts, so a host with a
 third of all pages sends only a few rows. Streams of one host are aligned in several groups
 whose wrappers are aligned again. A page with a null or empty html has an empty text; pages
-without a host share one wrapper. Repeated rows give repeated results. Only the id, url and
+without a host share their wrappers. Repeated rows give repeated results. Only the id, url and
 html are read.
 """
 
@@ -76,14 +76,17 @@ def align(wrapper: list[list], stream: list[list]) -> list[list]:
     return folded
 
 
+def _in_article(slot: str) -> bool:
+    return "!" not in slot and not {"article", "main"}.isdisjoint(slot.split("/"))
+
+
 def article_slots(wrapper: list[list]) -> list[str]:
     """Slots of the wrapper that hold the article. A slot of a single page cannot be told to
     stay the same."""
-    open_slots = [n for n in wrapper if "!" not in n[0]]
-    inner = [n for n in open_slots if {"article", "main"} & set(n[0].split("/"))]
+    inner = [n for n in wrapper if _in_article(n[0])]
     if not inner:
-        changing = [n for n in open_slots if n[5] < 2 or n[3] != n[4]]
-        inner = changing or open_slots
+        open_slots = [n for n in wrapper if "!" not in n[0]]
+        inner = [n for n in open_slots if n[5] < 2 or n[3] != n[4]] or open_slots
     return sorted({n[0] for n in inner})
 
 
@@ -102,15 +105,18 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if known is not nodes:
                 for a, b in zip(known, nodes):
                     a[3:] = [min(a[3], b[3]), max(a[4], b[4]), a[5] + 1]
-        rows = [{"host": host, "stream": hashlib.sha256(repr(shape).encode()).hexdigest()[:32],
+        rows = [{"host": host, "plain": not any(_in_article(slot) for slot, _ in shape),
+                 "stream": hashlib.sha256(repr(shape).encode()).hexdigest()[:32],
                  "nodes": [dict(zip(FIELDS, n)) for n in nodes]}
                 for (host, shape), nodes in seen.items()]
         yield pa.RecordBatch.from_pylist(rows, schema=_STREAM_SCHEMA)
 
 
-_STREAM_SCHEMA = pa.schema([("host", pa.string()), ("stream", pa.string()), ("nodes", pa.list_(
-    pa.struct([("slot", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()),
-               ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])))])
+_STREAM_SCHEMA = pa.schema([
+    ("host", pa.string()), ("plain", pa.bool_()), ("stream", pa.string()),
+    ("nodes", pa.list_(pa.struct([
+        ("slot", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()),
+        ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])))])
 
 
 def _align_all(rows: pd.DataFrame, order: str) -> list[list]:
@@ -126,51 +132,59 @@ def distinct_streams(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     """One row per host and different stream. Every node has the bounds of its own texts over
     all pages with that stream, however the pages are spread."""
     nodes = (pages.select(F.col(url_col), F.col(html_col))
-             .mapInArrow(_streams, f"host string, stream string, nodes array<{NODE}>")
-             .select("host", "stream", F.posexplode("nodes").alias("at", "node"))
-             .groupBy("host", "stream", "at", "node.slot", "node.repeated", "node.optional")
+             .mapInArrow(_streams, f"host string, plain boolean, stream string, nodes array<{NODE}>")
+             .select("host", "plain", "stream", F.posexplode("nodes").alias("at", "node"))
+             .groupBy("host", "plain", "stream", "at", "node.slot", "node.repeated",
+                      "node.optional")
              .agg(F.min("node.low").alias("low"), F.max("node.high").alias("high"),
                   F.sum("node.pages").alias("pages")))
-    return nodes.groupBy("host", "stream").agg(
+    return nodes.groupBy("host", "plain", "stream").agg(
         F.sort_array(F.collect_list(F.struct("at", *FIELDS))).alias("nodes"))
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: its wrapper's ``nodes`` and the article's ``slots``."""
+    """One row for the plain pages of each host and one for its others: their wrapper's
+    ``nodes`` and the article's ``slots``."""
     streams = distinct_streams(pages, url_col, html_col).withColumn(
         "part", F.pmod(F.xxhash64("stream"), F.lit(ALIGNMENT_GROUPS)))
 
     def partial(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = _align_all(rows, "stream")
-        return pd.DataFrame({"host": [key[0]], "part": [key[1]],
+        return pd.DataFrame({"host": [key[0]], "plain": [key[1]], "part": [key[2]],
                              "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]]})
 
     def whole(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = _align_all(rows, "part")
-        return pd.DataFrame({"host": [key[0]], "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]],
+        return pd.DataFrame({"host": [key[0]], "plain": [key[1]],
+                             "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]],
                              "slots": [article_slots(wrapper)]})
 
-    return (streams.groupBy("host", "part")
-            .applyInPandas(partial, f"host string, part long, nodes array<{NODE}>")
-            .groupBy("host").applyInPandas(whole, f"host string, nodes array<{NODE}>, slots array<string>"))
+    schema = f"host string, plain boolean, nodes array<{NODE}>"
+    return (streams.groupBy("host", "plain", "part").applyInPandas(partial, f"{schema}, part long")
+            .groupBy("host", "plain").applyInPandas(whole, f"{schema}, slots array<string>"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                       html_col: str = "html") -> DataFrame:
     """One row per page: its id, url and the article's ``text``, a line for every block."""
     slots = maybe_broadcast(materialize(
-        infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"), "slots")))
+        infer_wrappers(pages, url_col, html_col).groupBy(F.col("host").alias("_host")).agg(
+            F.max(F.when(~F.col("plain"), F.col("slots"))).alias("inner_slots"),
+            F.max(F.when(F.col("plain"), F.col("slots"))).alias("plain_slots"))))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))
     rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                          F.col(html_col).alias("html"), host.alias("_host"))
-            .join(slots, "_host", "left").select("id", "url", "html", "slots"))
+            .join(slots, "_host", "left")
+            .select("id", "url", "html", "inner_slots", "plain_slots"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, kept in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                kept = frozenset(kept or ())
-                texts.append("\n".join(text for slot, text in text_blocks(page) if slot in kept))
+            for page, inner, plain in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                blocks = list(text_blocks(page))
+                kept = frozenset((inner if any(_in_article(slot) for slot, _ in blocks)
+                                  else plain) or ())
+                texts.append("\n".join(text for slot, text in blocks if slot in kept))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
                                              ["id", "url", "text"])
 

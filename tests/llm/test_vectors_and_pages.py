@@ -117,6 +117,16 @@ def test_texts_that_change_on_any_page_are_kept(spark):
         assert texts == {i: f"{text}\n{head}" for i, (text, head) in enumerate(zip(first, heads))}
 
 
+def test_a_host_may_mix_pages_with_and_without_an_article_element(spark):
+    pages = {1: "<p>Site</p><article><p>One</article>", 2: "<p>Site</p><article><p>Two</article>",
+             3: "<h3>Site</h3><div><p>Three</div>", 4: "<h3>Site</h3><div><p>Four</div>",
+             5: "<section><p>Five</section>"}
+    df = spark.createDataFrame([(i, "http://d.example/", page) for i, page in pages.items()],
+                               "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert texts == {1: "One", 2: "Two", 3: "Three", 4: "Four", 5: "Five"}
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     head = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a/",
             "WARC-Payload-Digest": "sha1:ABC"}
