@@ -10,8 +10,8 @@ article are chosen on the wrapper: those inside the article or main element, and
 pages those outside menus, adverts and the like whose text changes from page to page.
 
 Hosts are first reduced to their different streams, with partial counts, so a host with a
-third of all pages sends only a few rows. Streams of one host are aligned in several groups
-whose wrappers are aligned again. A page with a null or empty html has an empty text; pages
+third of all pages sends only a few rows. Streams of one host are aligned in groups of bounded
+size, whose wrappers are aligned in groups again until one is left. A page with a null or empty html has an empty text; pages
 without a host share their wrappers. Repeated rows give repeated results. Only the id, url and
 html are read.
 """
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from basketmine.llm.html import text_blocks
 from basketmine.session import materialize, maybe_broadcast
 
-# Groups in which the streams of one host are aligned before their wrappers are.
-ALIGNMENT_GROUPS = 16
+# Streams, or wrappers of streams, of one host that a task aligns at a time.
+ALIGNED_TOGETHER = 64
 _LONGEST_GROUP = 6
 FIELDS = ("slot", "repeated", "optional", "low", "high", "pages")
 NODE = "struct<slot:string,repeated:boolean,optional:boolean,low:long,high:long,pages:long>"
@@ -119,10 +119,10 @@ _STREAM_SCHEMA = pa.schema([
         ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])))])
 
 
-def _align_all(rows: pd.DataFrame, order: str) -> list[list]:
+def _align_all(rows: pd.DataFrame) -> list[list]:
     """One wrapper for all rows, taken in a fixed order so that it is the same in every run."""
     wrapper = None
-    for nodes in rows.sort_values(order)["nodes"]:
+    for nodes in rows.sort_values("stream")["nodes"]:
         stream = [[node[field] for field in FIELDS] for node in nodes]
         wrapper = stream if wrapper is None else align(wrapper, stream)
     return wrapper or []
@@ -145,23 +145,28 @@ def distinct_streams(pages: DataFrame, url_col: str = "url", html_col: str = "ht
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row for the plain pages of each host and one for its others: their wrapper's
     ``nodes`` and the article's ``slots``."""
-    streams = distinct_streams(pages, url_col, html_col).withColumn(
-        "part", F.pmod(F.xxhash64("stream"), F.lit(ALIGNMENT_GROUPS)))
-
-    def partial(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = _align_all(rows, "stream")
+    streams = materialize(distinct_streams(pages, url_col, html_col))
+    counts = materialize(streams.groupBy("host", "plain").count())
+    parts = F.ceil(F.col("count") / ALIGNED_TOGETHER)
+    wrappers = (streams.join(maybe_broadcast(counts), ["host", "plain"])
+                .withColumn("part", F.pmod(F.xxhash64("stream"), parts)))
+
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        wrapper = _align_all(rows)
         return pd.DataFrame({"host": [key[0]], "plain": [key[1]], "part": [key[2]],
-                             "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]]})
-
-    def whole(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = _align_all(rows, "part")
-        return pd.DataFrame({"host": [key[0]], "plain": [key[1]],
+                             "stream": [rows["stream"].min()],
                              "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]],
                              "slots": [article_slots(wrapper)]})
 
-    schema = f"host string, plain boolean, nodes array<{NODE}>"
-    return (streams.groupBy("host", "plain", "part").applyInPandas(partial, f"{schema}, part long")
-            .groupBy("host", "plain").applyInPandas(whole, f"{schema}, slots array<string>"))
+    left = counts.agg(F.max(parts)).first()[0] or 1
+    while True:
+        wrappers = wrappers.groupBy("host", "plain", "part").applyInPandas(
+            merge, f"host string, plain boolean, part long, stream string, nodes array<{NODE}>, "
+                   "slots array<string>")
+        if left == 1:
+            return wrappers.select("host", "plain", "nodes", "slots")
+        wrappers = wrappers.withColumn("part", F.floor(F.col("part") / ALIGNED_TOGETHER))
+        left = -(-left // ALIGNED_TOGETHER)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

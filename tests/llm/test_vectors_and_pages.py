@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketmine.llm import near_vectors, top_vectors
+from basketmine.llm import near_vectors, top_vectors, wrappers
 from basketmine.llm.html import text_blocks
 from basketmine.llm.warc import derive_records, write_warc
 from basketmine.llm.wrappers import align, extract_main_text, fold
@@ -127,6 +127,17 @@ def test_a_host_may_mix_pages_with_and_without_an_article_element(spark):
     assert texts == {1: "One", 2: "Two", 3: "Three", 4: "Four", 5: "Five"}
 
 
+def test_hosts_with_many_different_streams_are_aligned_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "ALIGNED_TOGETHER", 3)
+    rows = [(i, f"http://{'e' if i else 'f'}.example/", "<h1>Site</h1><div>" + "".join(
+        f"<{tag}>{tag} {i}</{tag}>" for bit, tag in enumerate(("h2", "p", "pre", "h3", "dt"))
+        if i >> bit & 1) + "</div>") for i in range(32)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["host"]: r for r in wrappers.infer_wrappers(df).collect()}
+    assert len(found) == 2 and found["e.example"]["nodes"][0]["pages"] == 31
+    assert found["e.example"]["slots"] == ["div/dt", "div/h2", "div/h3", "div/p", "div/pre"]
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     head = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a/",
             "WARC-Payload-Digest": "sha1:ABC"}
