@@ -8,7 +8,7 @@ which sentence is to blame: ``score_documents`` returns the offending ones.
 
 Documents with a null or empty text have no sentence and score 0. Long texts are read
 whole. Repeated rows are scored one by one. Without labelled rows of both kinds the
-model has no weights and scores every document near 0.
+model has no weights and scores every document 0.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)
 # Most documents the model is fitted on. Scoring always covers every document.
 TRAINING_DOCUMENTS = 8_000
-# Logit of a sentence without telling words: low enough that thousands of them in one long
-# document do not add up to a toxic one.
+# Logit that the weights of a sentence's telling words are added to. Sentences without such
+# words do not count, so a clean document stays clean however long it is.
 PLAIN_SENTENCE = -12.0
 _SENTENCE_END = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for every hashed word and word beginning, and the logit of a sentence
-    that holds none with a weight."""
+    """A weight for every hashed word and word beginning, and the logit that the weights
+    of a sentence are added to."""
 
     weights: np.ndarray
     bias: float
@@ -54,9 +54,12 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features, first, doc[first]
 
 
-def _noisy_or(logits: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
-    """Minus the log of the chance that no sentence of the document is toxic."""
-    return np.bincount(doc, weights=np.logaddexp(0, logits), minlength=n_docs)
+def _noisy_or(logits: np.ndarray, telling: np.ndarray, doc: np.ndarray,
+              n_docs: int) -> np.ndarray:
+    """Minus the log of the chance that no sentence of the document is toxic. Only sentences
+    with telling words can be."""
+    return np.bincount(doc, weights=np.where(telling, np.logaddexp(0, logits), 0),
+                       minlength=n_docs)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -122,11 +125,12 @@ def train(sample: DataFrame, epochs: int = 150, rate: float = 0.3,
         doc.append(np.full(len(starts), row))
         n_sentences += len(starts)
     used, sentence, doc = map(np.concatenate, (used, sentence, doc))
+    telling = np.bincount(sentence, minlength=n_sentences) > 0
     fitted = np.zeros(len(known))
     moment, spread = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, epochs + 1):
         logits = bias + np.bincount(sentence, fitted[used], n_sentences)
-        clean = _noisy_or(logits, doc, n_docs)
+        clean = _noisy_or(logits, telling, doc, n_docs)
         # Slope of the loss by minus the log of the chance of being clean.
         slope = np.where(label == 1, -1 / np.maximum(np.expm1(np.minimum(clean, 30)), 1e-6), 1.0)
         push = slope[doc] / (1 + np.exp(-np.clip(logits, -30, 30)))
@@ -147,10 +151,11 @@ def _scores(column: pa.Array, model: ToxicityModel, with_sentences: bool):
         n_docs = len(words.doc_start) - 1
         if not len(first):
             continue
-        of_word = model.weights[features].sum(axis=1, dtype=float)
-        logits = np.add.reduceat(of_word, first) + model.bias
+        weights = model.weights[features]
+        logits = np.add.reduceat(weights.sum(axis=1, dtype=float), first) + model.bias
+        telling = np.logical_or.reduceat(weights.any(axis=1), first)
         scores[words.first_doc:words.first_doc + n_docs] = -np.expm1(
-            -_noisy_or(logits, doc, n_docs))
+            -_noisy_or(logits, telling, doc, n_docs))
         if with_sentences:
             last = np.append(first[1:], len(features)) - 1
             for s in np.flatnonzero(logits >= 0):

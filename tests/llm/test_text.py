@@ -150,14 +150,17 @@ def test_toxicity_is_learned_from_document_labels(spark):
             sentences[draw.randrange(8)] += f" Grobl{draw.choice(['', 'en', 'ish', 'y'])}"
         texts.append(". ".join(sentences))
         labels.append((i, int(toxic)))
-    docs = documents(spark, [*texts, None, "", "no label. You grobler. Fine"])
+    lines = "word1 word2\n" * 200_000
+    docs = documents(spark, [*texts, None, "", "no label. You grobler. Fine", lines,
+                             lines + "You grobler"])
     known = spark.createDataFrame([*labels[:600], (600, None)], "doc_id long, toxic int")
     model = toxicity.train(toxicity.labelled_documents(docs, known))
     rows = {r["doc_id"]: r for r in toxicity.score_documents(docs, model).collect()}
     right = sum((rows[i]["score"] >= 0.5) == bool(toxic) for i, toxic in labels[600:])
     assert right >= 295
     assert rows[900]["score"] == rows[901]["score"] == 0
-    assert rows[902]["offending"] == ["You grobler"]
+    assert rows[902]["offending"] == rows[904]["offending"] == ["You grobler"]
+    assert rows[903]["score"] < 0.5 <= rows[904]["score"]
     kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, model).collect()}
     assert kept == {i for i, r in rows.items() if r["score"] < 0.5}
 
