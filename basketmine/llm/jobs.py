@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm import (licenses, mixing, near_text, near_vectors, packing, substrings,
-                            top_vectors, toxicity, wrappers)
+from basketmine.llm import (licenses, line_rules, mixing, near_text, near_vectors, packing,
+                            substrings, token_alignment, top_vectors, toxicity, vector_codes,
+                            wrappers)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -94,3 +95,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return substrings.remove_repeated(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    aligned = token_alignment.align_documents(
+        _read(spark, data_dir, "documents"), packing.tokenizer_file(),
+        packing.tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_alignments(
+        aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         "groups_sha256")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long and varied enough, and stay so without the lines that their
+    source repeats."""
+    return line_rules.judge_documents(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_removed_words")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 16 bytes, and what the compression loses."""
+    coded, codebooks, n_components = vector_codes.compress_vectors(
+        _read(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks, n_components)).alias("codebooks_sha256"))
