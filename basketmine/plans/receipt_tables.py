@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import support as support_ops
+from basketmine.operators import vertical
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines
 from basketmine.plans.text_jobs import path_exists
-from basketmine.session import materialize, persist, use_utc
+from basketmine.session import materialize, maybe_broadcast, persist, use_utc
 
 RUN_SCHEMA = ("n long, min_support double, min_confidence double, max_level int, "
               "fingerprint long")
@@ -262,8 +263,25 @@ class ItemCountStore:
         return (self._read("seen", SEEN_SCHEMA, paths).groupBy("receipt_id")
                 .agg(F.array_sort(F.collect_list("item_id")).alias("items")))
 
-    def counts(self, include_total: bool = False) -> DataFrame | None:
-        paths = list(self._committed("counts").values())
+    def touched(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The baskets that a merged batch made or changed: as they are after it, and those of
+        them that were there before as they were. Other receipts are not read but for those
+        that share a folder with them."""
+        seen = self._committed("seen")
+        new = self._read("seen", SEEN_SCHEMA, [seen[batch]])
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        old = new.limit(0)
+        if earlier := [path for b, path in seen.items() if b < batch]:
+            old = (self._read("seen", SEEN_SCHEMA, earlier).where(F.col("bucket").isin(buckets))
+                   .join(new.select("receipt_id").distinct(), "receipt_id", "left_semi")
+                   .select(new.columns))
+        before, after = (rows.groupBy("receipt_id").agg(F.array_sort(F.collect_list("item_id"))
+                         .alias("items")) for rows in (old, new.union(old)))
+        return materialize(after), materialize(before)
+
+    def counts(self, include_total: bool = False, last_batch: str | None = None) -> DataFrame | None:
+        paths = [path for batch, path in self._committed("counts").items()
+                 if last_batch is None or batch <= last_batch]
         if not paths:
             return None
         table = (self._read("counts", COUNT_SCHEMA, paths)
@@ -318,42 +336,102 @@ CHANGE_SCHEMA = "month date, itemset array<bigint>, change string, freq bigint,
 class FrequentItemsetStore:
     """Frequent itemsets of all receipts so far, brought up to date batch by batch.
 
+    Besides the frequent itemsets, the store keeps the counts of their negative border: the
+    itemsets that are not frequent although all their subsets are. Nothing beyond the border
+    can become frequent before a part of it does. So a batch is merged by adding what changes
+    in the receipts that it touches, and only when an itemset of the border has become frequent
+    are the new candidates behind it counted over all receipts.
+
     State under ``path``: ``lines/`` holds the receipts' items (see :class:`ItemCountStore`),
-    ``itemsets/batch=<b>/`` what is frequent after batch ``b``, and ``changes/batch=<b>/`` what
-    became frequent or stopped being so with it. Batches are named by date and merged in
-    order. A batch is done once its changes are committed; until then any process can take
-    up the merge, and after that merging it again changes nothing.
+    ``itemsets/batch=<b>/`` the counts of all tracked itemsets after batch ``b``, and
+    ``changes/batch=<b>/`` what became frequent or stopped being so with it. Batches are named
+    by date and merged in order. A batch is done once its changes are committed; until then any
+    process can take up the merge, and after that merging it again changes nothing.
+
+    ``min_support`` must be above zero, as the border of a zero threshold has no end.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: float, max_level: int):
         itemset_ops.check_thresholds(min_support=min_support, max_level=max_level)
+        if min_support == 0:
+            raise ValueError("min_support must be above 0")
         self.spark = spark
         self.root = path.rstrip("/")
         self.receipts = ItemCountStore(spark, f"{self.root}/lines")
         self.min_support, self.max_level = min_support, max_level
 
-    def itemsets(self, before: str | None = None) -> DataFrame | None:
-        """The itemsets that are frequent now, or were before a batch; None without any batch."""
+    def _frequent(self, tracked: DataFrame) -> DataFrame:
+        return tracked.where(F.col("support") >= F.lit(float(self.min_support)))
+
+    def _tracked(self, before: str | None = None) -> DataFrame | None:
         stored = committed_batches(self.spark, f"{self.root}/itemsets")
         batches = [b for b in stored if before is None or b < before]
         return self.spark.read.parquet(stored[max(batches)]) if batches else None
 
+    def itemsets(self, before: str | None = None) -> DataFrame | None:
+        """The itemsets that are frequent now, or were before a batch; None without any batch."""
+        tracked = self._tracked(before)
+        return None if tracked is None else self._frequent(tracked)
+
+    def _within_border(self, itemsets: DataFrame, smaller: DataFrame) -> DataFrame:
+        """The itemsets whose subsets with one item less are all among the smaller ones."""
+        subsets = itemsets.select("itemset", F.explode(F.transform(
+            "itemset", lambda item: F.array_remove("itemset", item))).alias("subset"))
+        return (subsets.join(maybe_broadcast(smaller.select(F.col("itemset").alias("subset"))),
+                             "subset", "left_semi")
+                .groupBy("itemset").count().where(F.col("count") == F.size("itemset"))
+                .select("itemset"))
+
+    def _count(self, batch: str) -> DataFrame:
+        """Counts of the frequent itemsets and their border after a batch."""
+        counts = self.receipts.counts(include_total=True, last_batch=batch)
+        receipts = counts.where(F.col("item_id").isNull()).first()
+        n = receipts["freq"] if receipts else 1
+
+        def with_support(table: DataFrame) -> DataFrame:
+            return materialize(table.select(
+                "itemset", F.size("itemset").alias("k"), F.col("freq").cast("long").alias("freq"),
+                (F.col("freq").cast("double") / F.lit(float(n))).alias("support")))
+
+        levels = [with_support(counts.where(F.col("item_id").isNotNull()).select(
+            F.array("item_id").alias("itemset"), "freq"))]
+        old, known = self._tracked(batch), None
+        if old is not None:
+            after, before = self.receipts.touched(batch)
+            old = materialize(old.where("k > 1"))
+            gained = vertical.itemset_counts(after, old).withColumnRenamed("freq", "gained")
+            lost = vertical.itemset_counts(before, old).withColumnRenamed("freq", "lost")
+            known = with_support(old.join(gained, "itemset").join(lost, "itemset").select(
+                "itemset", (F.col("freq") + F.col("gained") - F.col("lost")).alias("freq")))
+        for k in range(2, self.max_level + 1):
+            smaller = materialize(self._frequent(levels[-1]))
+            candidates = materialize(self._within_border(
+                vertical.extended_itemsets(smaller)[0], smaller))
+            level = candidates.limit(0).join(levels[0], "itemset")
+            if known is not None:
+                # Itemsets that were frequent stay for this batch, to tell how they left.
+                left = self._frequent(old).select("itemset").union(candidates).distinct()
+                level = known.where(F.col("k") == k).join(left, "itemset", "left_semi")
+                candidates = materialize(candidates.join(level, "itemset", "left_anti"))
+            if not candidates.isEmpty():
+                level = level.unionByName(with_support(vertical.itemset_counts(
+                    self.receipts.baskets(batch), candidates)))
+            levels.append(materialize(level))
+        return reduce(DataFrame.unionByName, levels)
+
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
         if batch in committed_batches(self.spark, f"{self.root}/changes"):
             return
         self.receipts.merge(batch, rows)
-        baskets_df = materialize(self.receipts.baskets(batch))
         if batch not in committed_batches(self.spark, f"{self.root}/itemsets"):
-            itemset_ops.frequent_itemsets(
-                baskets_df, self.min_support, self.max_level, key="receipt_id"
-            ).write.parquet(batch_attempt(f"{self.root}/itemsets", batch))
+            self._count(batch).write.parquet(batch_attempt(f"{self.root}/itemsets", batch))
         stored = committed_batches(self.spark, f"{self.root}/itemsets")
-        now, before = self.spark.read.parquet(stored[batch]), self.itemsets(batch)
+        tracked, before = self.spark.read.parquet(stored[batch]), self.itemsets(batch)
+        now = self._frequent(tracked)
         changed = now.withColumn("change", F.lit("entered"))
         if before is not None:
-            left = support_ops.itemset_support(
-                baskets_df, before.join(now, "itemset", "left_anti").select("itemset"))
+            left = tracked.join(before.join(now, "itemset", "left_anti"), "itemset", "left_semi")
             changed = changed.join(before, "itemset", "left_anti").unionByName(
                 left.withColumn("change", F.lit("left")))
         (changed.select(F.lit(batch).cast("date").alias("month"), "itemset", "change", "freq",

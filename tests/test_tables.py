@@ -3,6 +3,8 @@ the audit of a stored itemset table."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +142,26 @@ def test_monthly_refresh_goes_on_in_a_new_process(spark, tmp_path, monkeypatch,
         assert current == set(expected)
         assert _table(store().itemsets()) == expected
     assert store().changes().where("change = 'left'").count() > 0
+
+
+def test_refresh_reads_old_receipts_only_behind_the_border(spark, tmp_path, monkeypatch):
+    draw, recounted = random.Random(2), []
+    baskets = ItemCountStore.baskets
+
+    def read_all(self, last_batch):
+        recounted.append(last_batch)
+        return baskets(self, last_batch)
+
+    monkeypatch.setattr(ItemCountStore, "baskets", read_all)
+    store, so_far = FrequentItemsetStore(spark, str(tmp_path), 0.2, 3), set()
+    # The same habits in the first two batches, then a new fashion, also on old receipts.
+    for i, items in enumerate([[1, 2, 3, 4], [1, 2, 3, 4], [6, 7, 1]]):
+        rows = {(100 * i + r, item) for r in range(60) for item in items if draw.random() < 0.8}
+        rows |= {(draw.randrange(100 * i + 60), items[0]) for _ in range(5)}
+        so_far |= rows
+        batch = f"2026-0{i + 1}-01"
+        store.merge(batch, spark.createDataFrame([*rows, *rows], "receipt_id long, item_id long"))
+        all_baskets = (spark.createDataFrame([*so_far], "receipt_id long, item_id long")
+                       .groupBy("receipt_id").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+        assert _table(store.itemsets()) == _table(frequent_itemsets(all_baskets, 0.2, 3))
+    assert set(recounted) == {"2026-01-01", "2026-03-01"}
