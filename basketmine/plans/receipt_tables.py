@@ -389,33 +389,32 @@ class FrequentItemsetStore:
         n = receipts["freq"] if receipts else 1
 
         def with_support(table: DataFrame) -> DataFrame:
-            return materialize(table.select(
+            return table.select(
                 "itemset", F.size("itemset").alias("k"), F.col("freq").cast("long").alias("freq"),
-                (F.col("freq").cast("double") / F.lit(float(n))).alias("support")))
+                (F.col("freq").cast("double") / F.lit(float(n))).alias("support"))
 
-        levels = [with_support(counts.where(F.col("item_id").isNotNull()).select(
-            F.array("item_id").alias("itemset"), "freq"))]
-        old, known = self._tracked(batch), None
+        levels = [materialize(with_support(counts.where(F.col("item_id").isNotNull()).select(
+            F.array("item_id").alias("itemset"), "freq")))]
+        old, known = self._tracked(batch), levels[0].limit(0)
         if old is not None:
-            after, before = self.receipts.touched(batch)
-            old = materialize(old.where("k > 1"))
-            gained = vertical.itemset_counts(after, old).withColumnRenamed("freq", "gained")
-            lost = vertical.itemset_counts(before, old).withColumnRenamed("freq", "lost")
-            known = with_support(old.join(gained, "itemset").join(lost, "itemset").select(
-                "itemset", (F.col("freq") + F.col("gained") - F.col("lost")).alias("freq")))
+            old = old.where("k > 1")
+            after, before = (vertical.itemset_counts(part, old).withColumnRenamed("freq", name)
+                             for part, name in zip(self.receipts.touched(batch), ("gained", "lost")))
+            known = materialize(with_support(old.join(after, "itemset").join(before, "itemset").select(
+                "itemset", (F.col("freq") + F.col("gained") - F.col("lost")).alias("freq"))))
         for k in range(2, self.max_level + 1):
-            smaller = materialize(self._frequent(levels[-1]))
+            smaller = self._frequent(levels[-1])
             candidates = materialize(self._within_border(
-                vertical.extended_itemsets(smaller)[0], smaller))
-            level = candidates.limit(0).join(levels[0], "itemset")
-            if known is not None:
+                vertical.extended_itemsets(smaller), smaller))
+            tracked = candidates
+            if old is not None:
                 # Itemsets that were frequent stay for this batch, to tell how they left.
-                left = self._frequent(old).select("itemset").union(candidates).distinct()
-                level = known.where(F.col("k") == k).join(left, "itemset", "left_semi")
-                candidates = materialize(candidates.join(level, "itemset", "left_anti"))
-            if not candidates.isEmpty():
+                tracked = candidates.union(self._frequent(old).select("itemset"))
+            level = known.where(F.col("k") == k).join(tracked, "itemset", "left_semi")
+            new = materialize(candidates.join(known, "itemset", "left_anti"))
+            if not new.isEmpty():
                 level = level.unionByName(with_support(vertical.itemset_counts(
-                    self.receipts.baskets(batch), candidates)))
+                    self.receipts.baskets(batch), new)))
             levels.append(materialize(level))
         return reduce(DataFrame.unionByName, levels)
 
