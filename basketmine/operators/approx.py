@@ -96,34 +96,39 @@ def sampled_frequent_itemsets(baskets: DataFrame, min_support: float, max_level:
     return exact.select("itemset", "k", F.col("support").alias("support_est"))
 
 
-def top_pairs(baskets: DataFrame, n: int, key: str | None = None) -> DataFrame:
-    """``(a, b, freq)`` of the ``n`` most frequent pairs, exactly.
+def nth_pair_count(baskets: DataFrame, n: int) -> int:
+    """A lower bound, at least 1, of how many baskets hold the ``n``-th most frequent pair.
 
     The ``r`` most frequent items, with ``r`` the smallest count giving ``n`` pairs,
-    form ``r (r - 1) / 2`` candidate pairs; the ``n``-th largest of their counts is a
-    lower bound of the ``n``-th largest pair count overall. When fewer than ``n`` of them
-    occur, twice as many items are taken, until ``n`` do or all items are in. Mining at that
-    support therefore holds every pair of the top ``n``, and nothing rarer is
-    counted. Memory is bounded by the miner's, never by all pairs."""
-    base = materialize(baskets.select(*([key] if key else []), "items"))
-    n_baskets = base.count()
+    form ``r (r - 1) / 2`` candidate pairs; the ``n``-th largest of their counts is the
+    bound. When fewer than ``n`` of them occur, twice as many items are taken, until ``n`` do
+    or all items are in. Baskets are read more than once, so pass a saved table."""
     r = 2
     while r * (r - 1) // 2 < n:
         r += 1
-    counts = materialize(support_ops.item_counts(base))
+    counts = materialize(support_ops.item_counts(baskets))
     n_items = counts.count()
     while True:
         top_items = counts.orderBy(F.col("freq").desc(), F.col("item")).limit(r)
-        counted = support_ops.itemset_support(base.select("items"),
+        counted = support_ops.itemset_support(baskets.select("items"),
                                               materialize(candidate_pairs(top_items)))
         best = [row["freq"] for row in
                 counted.select("freq").orderBy(F.col("freq").desc()).limit(n).collect()]
         if len(best) == n or r >= n_items:
             break
         r *= 2
-    # With all items in, fewer than n pairs occur at all, and all of them are the answer.
-    threshold = (best[-1] if len(best) == n else 1) / max(n_baskets, 1)
-    mined = itemset_ops.frequent_itemsets(base, threshold, 2, key=key)
+    # With all items in, fewer than n pairs occur at all.
+    return best[-1] if len(best) == n else 1
+
+
+def top_pairs(baskets: DataFrame, n: int, key: str | None = None) -> DataFrame:
+    """``(a, b, freq)`` of the ``n`` most frequent pairs, exactly.
+
+    Mining at the support that :func:`nth_pair_count` finds holds every pair of the top ``n``,
+    and nothing rarer is counted. Memory is bounded by the miner's, never by all pairs."""
+    base = materialize(baskets.select(*([key] if key else []), "items"))
+    threshold = nth_pair_count(base, n) / max(base.count(), 1)
+    mined = itemset_ops.frequent_itemsets(base, min(1.0, threshold), 2, key=key)
     pairs = materialize(mined.where(F.col("k") == 2))
     top = pairs.orderBy(F.col("freq").desc(), F.col("itemset")).limit(n)
     return top.select(F.col("itemset")[0].alias("a"), F.col("itemset")[1].alias("b"), "freq")

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.operators import candidates as cand_ops
+from basketmine.operators import closed_search
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import revenue as revenue_ops
 from basketmine.operators import sequences as sequence_ops
+from basketmine.operators import ties as tie_ops
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines, products
 from basketmine.session import materialize, scratch_path
@@ -54,6 +56,19 @@ def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.0
     return itemset_ops.closed_itemsets(mined)
 
 
+def top_closed_itemsets(spark: SparkSession, data_dir: str, n: int = 1000,
+                        max_level: int = 4) -> DataFrame:
+    """The ``n`` most frequent item combinations that no larger one repeats."""
+    return closed_search.top_closed_itemsets(baskets(spark, data_dir), n, max_level,
+                                             key="receipt_id")
+
+
+def strongly_tied_itemsets(spark: SparkSession, data_dir: str, min_tie: float = 0.3,
+                           max_level: int = 4) -> DataFrame:
+    """Items that are seldom sold without each other, however rare they are."""
+    return tie_ops.tied_itemsets(baskets(spark, data_dir), min_tie, max_level, key="receipt_id")
+
+
 def maximal_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.005,
                      max_level: int = 4) -> DataFrame:
     """Frequent itemsets with no frequent proper superset."""

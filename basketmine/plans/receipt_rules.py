@@ -12,6 +12,7 @@ from basketmine.functions.keys import strip_space
 from basketmine.operators import companions as companion_ops
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
+from basketmine.operators import significance
 from basketmine.operators import support as support_ops
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines, products
@@ -37,6 +38,17 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0
                                       min_confidence)
 
 
+def significant_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                      min_confidence: float = 0.3, max_level: int = 4,
+                      alpha: float = 0.05) -> DataFrame:
+    """The association rules that chance does not explain, given how many were possible."""
+    receipts = materialize(baskets(spark, data_dir))
+    found = materialize(itemset_ops.frequent_itemsets(receipts, min_support, max_level,
+                                                      key="receipt_id"))
+    return significance.significant_rules(rule_ops.association_rules(found, min_confidence), found,
+                                          receipts.count(), max_level, alpha)
+
+
 def single_antecedent_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                             min_confidence: float = 0.3, max_level: int = 4) -> DataFrame:
     """Rules with one item on the left."""
