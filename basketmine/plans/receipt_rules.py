@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.keys import strip_space
+from basketmine.operators import absence
 from basketmine.operators import companions as companion_ops
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
@@ -49,6 +50,14 @@ def significant_rules(spark: SparkSession, data_dir: str, min_support: float = 0
                                           receipts.count(), max_level, alpha)
 
 
+def rules_with_absent_items(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                            min_confidence: float = 0.3, min_gain: float = 0.05,
+                            max_level: int = 4) -> DataFrame:
+    """Rules that hold better when certain items are missing from the receipt."""
+    return absence.rules_with_absent_items(baskets(spark, data_dir), min_support, min_confidence,
+                                           min_gain, max_level, key="receipt_id")
+
+
 def single_antecedent_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                             min_confidence: float = 0.3, max_level: int = 4) -> DataFrame:
     """Rules with one item on the left."""

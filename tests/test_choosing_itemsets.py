@@ -6,11 +6,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from math import comb, log10
 
 import pytest
 
+from basketmine.operators.absence import rules_with_absent_items
 from basketmine.operators.closed_search import top_closed_itemsets
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.rules import association_rules
@@ -103,3 +104,36 @@ def test_significant_rules_equal_exact_chances(baskets_of):
     found = significant_rules(rules, itemsets, n, 3).collect()
     assert {(tuple(r["antecedent"]), tuple(r["consequent"])): r["log10_p"] for r in found} == pytest.approx(expected)
     assert 0 < len(expected) < rules.count()
+
+
+@pytest.mark.parametrize("max_level", [3, 4])
+def test_rules_with_absent_items_equal_a_direct_count(baskets_of, max_level):
+    draw, baskets = random.Random(7), []
+    for _ in range(250):
+        items = {x for x in range(8) if draw.random() < 0.35}
+        # Who buys 0 buys 1 as well, but for those who have 2 or 3.
+        if 0 in items and not items & {2, 3}:
+            items |= {1} if draw.random() < 0.9 else set()
+        baskets.append(sorted(items))
+    sets = [set(x) for x in baskets]
+
+    def confidence(a, b, c):
+        left = [x for x in sets if a <= x and not b & x]
+        hits = sum(c <= x for x in left)
+        return hits, hits / len(left) if left else 0.0
+
+    expected = {}
+    for k in range(3, max_level + 1):
+        for x in combinations(range(8), k):
+            for roles in product("abc", repeat=k):
+                a, b, c = ({i for i, role in zip(x, roles) if role == r} for r in "abc")
+                if not (a and b and c):
+                    continue
+                hits, own = confidence(a, b, c)
+                if hits / 250 >= 0.05 and own > 0.3 and all(
+                        own - confidence(a, b - {i}, c)[1] >= 0.07 for i in b):
+                    expected[tuple(sorted(a)), tuple(sorted(b)), tuple(sorted(c))] = (hits / 250, own)
+    found = rules_with_absent_items(baskets_of(baskets), 0.05, 0.3, 0.07, max_level, key="receipt_id")
+    assert {(tuple(r["antecedent"]), tuple(r["absent"]), tuple(r["consequent"])):
+            (r["support"], r["confidence"]) for r in found.collect()} == expected
+    assert ((0,), (2,), (1,)) in expected
