@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketmine.operators import candidates as cand_ops
 from basketmine.operators import closed_search
 from basketmine.operators import itemsets as itemset_ops
+from basketmine.operators import regular
 from basketmine.operators import revenue as revenue_ops
 from basketmine.operators import sequences as sequence_ops
 from basketmine.operators import ties as tie_ops
@@ -117,6 +118,14 @@ def frequent_purchase_sequences(spark: SparkSession, data_dir: str, min_support:
     return sequence_ops.frequent_sequences(visits, min_support, max_level)
 
 
+def regular_card_purchases(spark: SparkSession, data_dir: str, min_visits: int = 4,
+                           max_gap_days: float = 21, max_level: int = 4) -> DataFrame:
+    """What each card holder buys again and again without long breaks."""
+    found = regular.regular_purchases(baskets(spark, data_dir, with_card=True, with_time=True),
+                                      "card_id", "sold_at", min_visits, max_gap_days, max_level)
+    return found.withColumnRenamed("n_visits", "n_receipts")
+
+
 def segment_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.02,
                               max_level: int = 2) -> DataFrame:
     """Frequent items and pairs per household segment of card holders."""
