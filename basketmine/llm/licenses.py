@@ -30,7 +30,8 @@ NAMES = (
     ("x11", "x11", "x11"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("gpl-1", "gpl", "(?:gnu )?gpl ?(?:version |v )?v?1(?: 0)?"),
@@ -95,9 +96,21 @@ NAMES = (
     ("cc-by-nc-sa", "creative",
      "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
 )
+# Label, keyword and pattern of licenses that texts often cite without a version. A match with
+# a version is longer, so it suppresses these.
+FAMILIES = (
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("apache", "apache", "apache(?: software)? licen[sc]e"),
+    ("bsd", "bsd", "bsd(?: style)? licen[sc]e"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl", "gnu", "gnu general public licen[sc]e"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e"),
+)
 # Names that mean a license even when no word around them says so.
-DISTINCT = ("gpl", "lgpl", "agpl", "affero", "lesser", "mozilla", "cddl", "unlicense", "wtfpl",
-            "eupl", "odbl", "pddl", "beerware", "cc0", "cc", "creative")
+DISTINCT = ("gnu", "gpl", "lgpl", "agpl", "affero", "lesser", "mozilla", "cddl", "unlicense",
+            "wtfpl", "eupl", "odbl", "pddl", "beerware", "cc0", "cc", "creative")
 # Wordings that name no license by an identifier.
 TEXTS = (
     ("mit", NOTICE, "permission", "permission is hereby granted free of charge to any person "
@@ -113,7 +126,7 @@ TEXTS = (
     ("public-domain", REFERENCE, "domain", "in the public domain"),
     ("proprietary", NOTICE, "reserved", "all rights reserved"),
     ("proprietary", REFERENCE, "confidential", "proprietary and confidential"),
-    ("gpl", MENTION, "gnu", "gnu general public license"),
+    ("apache-2", MENTION, "apache", "apache(?: software)? license(?: version)? 2(?: 0)?"),
     ("creative-commons", MENTION, "creative", "creative commons"),
 )
 
@@ -131,6 +144,8 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
                   (label, REFERENCE, keyword, "licen[sc]e " + name)]
         if keyword in DISTINCT:
             rules.append((label, MENTION, keyword, name))
+    for label, keyword, name in FAMILIES:
+        rules += [(label, NOTICE, keyword, grant + name), (label, MENTION, keyword, name)]
     return sorted([*rules, *TEXTS], key=lambda rule: rule[1])
 
 
@@ -217,7 +232,8 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id",
         _places(F.col("_words"), p["pattern"]),
         lambda d: F.struct(d["first"].alias("first"), d["last"].alias("last"),
                            p["label"].alias("label")))))
-    tried = F.filter(table, lambda r: F.contains(F.col("_words"), r["keyword"]))
+    tried = F.filter(table, lambda r: F.contains(
+        F.col("_words"), F.concat(F.lit(" "), r["keyword"])))
     found = F.flatten(F.transform(tried, lambda r: F.transform(
         _places(F.col("_words"), r["pattern"]),
         lambda d: F.struct(d["first"].alias("first"), d["last"].alias("last"),

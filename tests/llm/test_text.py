@@ -139,6 +139,20 @@ def test_licenses_keep_the_outermost_detection(spark):
     assert rows[7]["base"] == [] and rows[2]["n_words"] == 8 and rows[1]["n_words"] == 0
 
 
+def test_licenses_that_texts_cite_without_a_version(spark):
+    cited = {"Released under the BSD license": "bsd", "Licensed under the GPL": "gpl", "GNU LGPL": "lgpl",
+             "Licensed under the Apache License": "apache", "Mozilla Public License": "mpl",
+             "GNU General Public License, version 3": "gpl-3", "the FreeBSD licence": "bsd-2-clause",
+             "Apache License 2.0": "apache-2", "under the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+             "Licensed under the GNU General Public License, version 2": "gpl-2", "GPLv3": "gpl-3",
+             "the BSD 3-Clause License": "bsd-3-clause", "Mozilla Public License 2.0": "mpl-2",
+             "your account, an Apache server and some gnus": None}
+    found = licenses.detect_licenses(documents(spark, [f"Note: {text}. It" for text in cited])).collect()
+    labels = {text: {d["label"] for d in row["detections"]}
+              for text, row in zip(cited, sorted(found, key=lambda r: r["doc_id"]))}
+    assert labels == {text: {label} if label else set() for text, label in cited.items()}
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     # Made-up words stand for insults: "grobl" and its inflections.
     draw = random.Random(1)
