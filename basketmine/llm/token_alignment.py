@@ -20,7 +20,6 @@ the id and the text are read, so other columns do not matter.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from collections.abc import Iterator
