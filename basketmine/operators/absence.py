@@ -67,8 +67,8 @@ def rules_with_absent_items(baskets: DataFrame, min_support: float = 0.01,
     pairs = mined.where("k > 1").select(F.col("freq").alias("n_b"), "itemset", F.explode("itemset").alias("b"))
     near = materialize(
         pairs.withColumn("antecedent", F.array_remove("itemset", F.col("b")))
-        .join(maybe_broadcast(mined.select(F.col("itemset").alias("antecedent"), F.col("freq").alias("n_a"),
-                                           "support")), "antecedent")
+        .join(maybe_broadcast(mined.select(F.col("itemset").alias("antecedent"),
+                                           F.col("freq").alias("n_a"), "support")), "antecedent")
         .where(F.col("support") >= F.lit(float(min_support))).select("antecedent", "n_a", "b", "n_b"))
     found = []
     for size in range(1, max_level - 1):
@@ -77,8 +77,8 @@ def rules_with_absent_items(baskets: DataFrame, min_support: float = 0.01,
                      .where(~F.arrays_overlap("absent", "consequent"))
                      .select("antecedent", "absent", "consequent"))
     if not found:
-        return mined.limit(0).select(*[F.col("itemset").alias(c) for c in ("antecedent", "absent", "consequent")],
-                                     "support", F.col("support").alias("confidence"))
+        sides = [F.col("itemset").alias(c) for c in ("antecedent", "absent", "consequent")]
+        return mined.limit(0).select(*sides, "support", F.col("support").alias("confidence"))
     asked = materialize(reduce(DataFrame.union, found))
 
     # For the rule (left out: null) and for the rule without each absent item, the signed
