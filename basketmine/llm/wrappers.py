@@ -1,198 +1,327 @@
 """Main text of web pages, found with wrappers inferred from the pages of each host.
 
-A page is read as a stream of text slots, each named by its place among the elements.
-Repeated slots are folded into groups. The streams of one host are then aligned one after
-another: where two agree, the slot stays; where they differ, it becomes optional; a slot
-that repeats in one of them becomes a repeated group. The outcome is one expression without
-alternatives, the wrapper. A host has one for its pages with text in an article or main
-element and one for its plain pages, as they come from different templates. The slots of the
-article are chosen on the wrapper: those inside the article or main element, and on plain
-pages those outside menus, adverts and the like whose text changes from page to page.
-
-Hosts are first reduced to their different streams, with partial counts, so a host with a
-third of all pages sends only a few rows. Streams of one host are aligned in groups of bounded
-size, whose wrappers are aligned in groups again until one is left. A page with a null or empty html has an empty text; pages
-without a host share their wrappers. Repeated rows give repeated results. Only the id, url and
-html are read.
+A page is read as a stream of tokens: opened containers, strings and text slots, each named by
+its place among the elements. Text marked as a menu, advert, comment or the like by its element
+or names is no part of the stream. On a host's pages without an article or main element, texts
+that most different pages share at the same place are strings of the template; all other texts
+fill slots.
+
+Repeated groups of a stream are folded into one. The streams of one host are then aligned one
+after another: where two agree, the token stays; where they differ, it becomes optional; what
+then stands there twice becomes a repeated group. The outcome is one expression without
+alternatives, the wrapper. A host has one for its pages with text in an article or main element
+and one for its plain pages, as they come from different templates.
+
+The article is chosen on the wrapper: the article or main element, or on plain pages the
+containers with a text slot and all that is inside them. Every page is matched against its
+wrapper, and the blocks that fall on tokens of the article are its text. So a heading that all
+articles share stays, while the same words in a footer go.
+
+Hosts are first reduced to their different streams, so a host with a third of all pages sends
+only what differs. Streams of one host are aligned in groups of bounded size, whose wrappers are
+aligned in groups again until one is left. A page with a null or empty html has an empty text; a
+plain page on which nothing but the template is found keeps all its unmarked text. Pages without
+a host share their wrappers. Repeated rows give repeated results. Only the id, url and html are
+read.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import chain, takewhile
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.llm.html import text_blocks
+from basketmine.llm.html import ARTICLE_TAGS, PAGE_TAGS, text_blocks
 from basketmine.session import materialize, maybe_broadcast
 
 # Streams, or wrappers of streams, of one host that a task aligns at a time.
 ALIGNED_TOGETHER = 64
-_LONGEST_GROUP = 6
-FIELDS = ("slot", "repeated", "optional", "low", "high", "pages")
-NODE = "struct<slot:string,repeated:boolean,optional:boolean,low:long,high:long,pages:long>"
-
-
-def fold(stream: list[tuple[str, int]]) -> list[list]:
-    """Fold runs of repeated slot groups into one group. Nodes are [slot, repeated, optional,
-    low, high, pages]; low and high bound the hashes of the slot's texts on that many pages,
-    so a text that never changes has equal bounds."""
-    nodes: list[list] = []
-    for slot, digest in stream:
-        nodes.append([slot, False, False, digest, digest, 1])
-        for size in range(1, min(_LONGEST_GROUP, len(nodes) // 2) + 1):
-            last, before = nodes[-size:], nodes[-2 * size:-size]
-            if all(a[0] == b[0] for a, b in zip(last, before)):
-                for a, b in zip(before, last):
-                    a[1:5] = [True, a[2] or b[2], min(a[3], b[3]), max(a[4], b[4])]
-                del nodes[-size:]
-                break
-    return nodes
-
-
-def align(wrapper: list[list], stream: list[list]) -> list[list]:
-    """Generalize the wrapper so that it also matches the stream."""
+# Tokens by whose last occurrences longer repeated groups are looked up.
+_GRAM = 4
+NODE = "struct<token:string,repeated:boolean,optional:boolean>"
+
+
+def fold(tokens: list[str]) -> tuple[list[str], list[list[int]]]:
+    """Fold runs of repeated groups, of any length, into one group: the tokens left, and for
+    each the positions that it stands for."""
+    left: list[str] = []
+    members: list[list[int]] = []
+    ends: dict[tuple[str, ...], list[int]] = defaultdict(list)
+
+    def gram(end: int) -> tuple[str, ...]:
+        return tuple(left[max(0, end + 1 - _GRAM):end + 1])
+
+    for position, token in enumerate(tokens):
+        left.append(token)
+        members.append([position])
+        end = len(left) - 1
+        sizes = chain(range(1, _GRAM), (end - before for before in reversed(ends[gram(end)])))
+        size = next((size for size in takewhile(lambda size: 2 * size <= len(left), sizes)
+                     if left[-size:] == left[-2 * size:-size]), None)
+        if size is None:
+            ends[gram(end)].append(end)
+            continue
+        for at in range(end, end - size, -1):
+            members[at - size] += members[at]
+            if at < end:
+                ends[gram(at)].pop()
+        del left[-size:], members[-size:]
+    return left, members
+
+
+def as_wrapper(tokens: list[str]) -> list[list]:
+    """The wrapper of a single stream. Nodes are [token, repeated, optional]."""
+    return [[token, len(places) > 1, False] for token, places in zip(*fold(tokens))]
+
+
+def align(wrapper: list[list], other: list[list]) -> list[list]:
+    """Generalize the wrapper so that it also matches what the other one does."""
     merged = []
-    match = SequenceMatcher(None, [n[0] for n in wrapper], [n[0] for n in stream], autojunk=False)
+    match = SequenceMatcher(None, [n[0] for n in wrapper], [n[0] for n in other], autojunk=False)
     for kind, a, b, c, d in match.get_opcodes():
         if kind == "equal":
-            merged += [[x[0], x[1] or y[1], x[2] or y[2], min(x[3], y[3]), max(x[4], y[4]), x[5] + y[5]]
-                       for x, y in zip(wrapper[a:b], stream[c:d])]
+            merged += [[x[0], x[1] or y[1], x[2] or y[2]] for x, y in zip(wrapper[a:b], other[c:d])]
         else:
-            merged += [[n[0], n[1], True, *n[3:]] for n in [*wrapper[a:b], *stream[c:d]]]
-    folded: list[list] = []
-    for node in merged:
-        if folded and folded[-1][0] == node[0]:
-            last = folded[-1]
-            last[1:] = [True, last[2] and node[2], min(last[3], node[3]), max(last[4], node[4]),
-                        last[5] + node[5]]
+            merged += [[token, repeated, True]
+                       for token, repeated, _ in [*wrapper[a:b], *other[c:d]]]
+    return [[token, len(places) > 1 or merged[places[0]][1], all(merged[i][2] for i in places)]
+            for token, places in zip(*fold([n[0] for n in merged]))]
+
+
+def match_stream(wrapper: list[list], stream: list[str]) -> list[int]:
+    """The wrapper's node for each token of a folded stream. The match goes on to the next such
+    node, but stays in a repeated group, from its start if need be, while it can."""
+    places: dict[str, list[int]] = defaultdict(list)
+    first, last = list(range(len(wrapper))), list(range(len(wrapper)))
+    for i, node in enumerate(wrapper):
+        places[node[0]].append(i)
+        if i and node[1] and wrapper[i - 1][1]:
+            first[i] = first[i - 1]
+    for i in range(len(wrapper) - 2, -1, -1):
+        if wrapper[i][1] and wrapper[i + 1][1]:
+            last[i] = last[i + 1]
+    at, found = -1, []
+    for token in stream:
+        low, high = (first[at], last[at]) if at >= 0 else (0, -1)
+        at = min(places[token], key=lambda i: (not low <= i <= high, i <= at, abs(i - at)))
+        found.append(at)
+    return found
+
+
+def _in_article(token: str) -> bool:
+    return "!" not in token and not ARTICLE_TAGS.isdisjoint(token.rstrip(">").split("/"))
+
+
+def article_nodes(wrapper: list[list]) -> list[bool]:
+    """Which nodes of the wrapper belong to the article."""
+    inner = [_in_article(token) for token, *_ in wrapper]
+    if any(inner):
+        return inner
+    opened = {"": -1}
+    around: list[list[int]] = []
+    filled = set()
+    for i, (token, *_) in enumerate(wrapper):
+        containers: list[int] = []
+        if token.endswith(">"):
+            opened[token[:-1]] = i
         else:
-            folded.append(node)
-    return folded
+            place, string, _ = token.partition("=")
+            parts = place.split("/")[:-1]
+            # The page's own elements hold everything, so they count for their direct text only.
+            containers = [opened.get("/".join(parts[:n]), -1) for n in range(len(parts), -1, -1)
+                          if n == len(parts) or n and parts[n - 1] not in PAGE_TAGS]
+            if not string:
+                filled.add(containers[0])
+        around.append(containers)
+    return [not filled.isdisjoint(containers) for containers in around]
 
 
-def _in_article(slot: str) -> bool:
-    return "!" not in slot and not {"article", "main"}.isdisjoint(slot.split("/"))
+def _outline(page: str | None) -> tuple[list[str], list[int], list[str]]:
+    """A page's tokens, for each a hash of its place and text (0 for containers), and the texts."""
+    tokens, hashes, texts = [], [], []
+    for place, text, opened in text_blocks(page):
+        if "!" in place:
+            continue
+        parts = place.split("/")[:-1]
+        for n in range(len(parts) - opened, len(parts)):
+            tokens.append("/".join(parts[:n + 1]) + ">")
+            hashes.append(0)
+            texts.append("")
+        digest = hashlib.blake2b(f"{place}={text}".encode("utf-8", "replace"), digest_size=8)
+        tokens.append(place)
+        hashes.append(int.from_bytes(digest.digest(), "big", signed=True) or 1)
+        texts.append(text)
+    return tokens, hashes, texts
 
 
-def article_slots(wrapper: list[list]) -> list[str]:
-    """Slots of the wrapper that hold the article. A slot of a single page cannot be told to
-    stay the same."""
-    inner = [n for n in wrapper if _in_article(n[0])]
-    if not inner:
-        open_slots = [n for n in wrapper if "!" not in n[0]]
-        inner = [n for n in open_slots if n[5] < 2 or n[3] != n[4]] or open_slots
-    return sorted({n[0] for n in inner})
+def _with_strings(tokens: list[str], hashes: list[int], shared: frozenset[int]) -> list[str]:
+    """The tokens, with the template's strings told from text slots."""
+    return [f"{t}={h}" if h in shared else t for t, h in zip(tokens, hashes)] if shared else tokens
 
 
-def _host(url: str | None) -> str:
-    rest = (url or "").partition("://")[2]
-    return rest.replace("?", "/").replace("#", "/").partition("/")[0].lower()
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode("utf-8", "replace")).hexdigest()[:32]
+
+
+def _host(url_col: str) -> Column:
+    return F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))
+
+
+_NODES = pa.list_(pa.struct([("token", pa.string()), ("repeated", pa.bool_()),
+                             ("optional", pa.bool_())]))
+_FIELDS = ("token", "repeated", "optional")
+_OUTLINE = pa.schema([("host", pa.string()), ("plain", pa.bool_()), ("id", pa.string()),
+                      ("tokens", pa.list_(pa.string())), ("hashes", pa.list_(pa.int64())),
+                      ("nodes", _NODES)])
+_STREAM = pa.schema([("host", pa.string()), ("plain", pa.bool_()), ("id", pa.string()),
+                     ("nodes", _NODES)])
+
+
+def _rows(schema: pa.Schema, rows: dict[tuple, tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [dict(zip(schema.names, (*key, *values))) for key, values in rows.items()], schema=schema)
+
+
+def _named(wrapper: list[list]) -> list[dict]:
+    return [dict(zip(_FIELDS, node)) for node in wrapper]
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different outlines of a batch. Pages with an article element need no strings, so
+    they are folded at once and differ by structure alone."""
+    for batch in batches:
+        seen: dict[tuple, tuple] = {}
+        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            tokens, hashes, _ = _outline(page)
+            if any(map(_in_article, tokens)):
+                wrapper = as_wrapper(tokens)
+                seen.setdefault((host, False, _digest(wrapper)), ([], [], _named(wrapper)))
+            else:
+                seen.setdefault((host, True, _digest(tokens, hashes)), (tokens, hashes, []))
+        yield _rows(_OUTLINE, seen)
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different wrappers of single pages in a batch of outlines."""
     for batch in batches:
-        seen: dict[tuple, list] = {}
-        for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            nodes = fold([(slot, zlib.crc32(text.encode("utf-8", "replace")))
-                          for slot, text in text_blocks(page)])
-            known = seen.setdefault((_host(url), tuple((n[0], n[1]) for n in nodes)), nodes)
-            if known is not nodes:
-                for a, b in zip(known, nodes):
-                    a[3:] = [min(a[3], b[3]), max(a[4], b[4]), a[5] + 1]
-        rows = [{"host": host, "plain": not any(_in_article(slot) for slot, _ in shape),
-                 "stream": hashlib.sha256(repr(shape).encode()).hexdigest()[:32],
-                 "nodes": [dict(zip(FIELDS, n)) for n in nodes]}
-                for (host, shape), nodes in seen.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=_STREAM_SCHEMA)
-
-
-_STREAM_SCHEMA = pa.schema([
-    ("host", pa.string()), ("plain", pa.bool_()), ("stream", pa.string()),
-    ("nodes", pa.list_(pa.struct([
-        ("slot", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()),
-        ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])))])
+        seen: dict[tuple, tuple] = {}
+        for host, plain, name, tokens, hashes, nodes, shared in zip(
+                *(column.to_pylist() for column in batch.columns)):
+            if plain:
+                wrapper = as_wrapper(_with_strings(tokens, hashes, frozenset(shared or ())))
+                name, nodes = _digest(wrapper), _named(wrapper)
+            seen.setdefault((host, plain, name), (nodes,))
+        yield _rows(_STREAM, seen)
+
+
+def shared_strings(outlines: DataFrame) -> DataFrame:
+    """``(host, shared)``: hashes of the texts on more than half of a host's different plain
+    pages. There are at most twice as many as an average page has texts."""
+    plain = outlines.where("plain")
+    pages = plain.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    texts = (plain.select("host", F.explode(F.array_distinct("hashes")).alias("text"))
+             .where("text != 0").groupBy("host", "text").count())
+    return (texts.join(maybe_broadcast(materialize(pages)), "host").where("2 * count > pages")
+            .groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("shared")))
 
 
 def _align_all(rows: pd.DataFrame) -> list[list]:
     """One wrapper for all rows, taken in a fixed order so that it is the same in every run."""
     wrapper = None
-    for nodes in rows.sort_values("stream")["nodes"]:
-        stream = [[node[field] for field in FIELDS] for node in nodes]
-        wrapper = stream if wrapper is None else align(wrapper, stream)
+    for nodes in rows.sort_values("id")["nodes"]:
+        other = [[node[field] for field in _FIELDS] for node in nodes]
+        wrapper = other if wrapper is None else align(wrapper, other)
     return wrapper or []
 
 
-def distinct_streams(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host and different stream. Every node has the bounds of its own texts over
-    all pages with that stream, however the pages are spread."""
-    nodes = (pages.select(F.col(url_col), F.col(html_col))
-             .mapInArrow(_streams, f"host string, plain boolean, stream string, nodes array<{NODE}>")
-             .select("host", "plain", "stream", F.posexplode("nodes").alias("at", "node"))
-             .groupBy("host", "plain", "stream", "at", "node.slot", "node.repeated",
-                      "node.optional")
-             .agg(F.min("node.low").alias("low"), F.max("node.high").alias("high"),
-                  F.sum("node.pages").alias("pages")))
-    return nodes.groupBy("host", "plain", "stream").agg(
-        F.sort_array(F.collect_list(F.struct("at", *FIELDS))).alias("nodes"))
-
-
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row for the plain pages of each host and one for its others: their wrapper's
-    ``nodes`` and the article's ``slots``."""
-    streams = materialize(distinct_streams(pages, url_col, html_col))
+    """One row for the plain pages of each host and one for its others: the ``nodes`` of their
+    wrapper and, for plain pages, the ``shared`` strings of the template."""
+    outlines = materialize(
+        pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
+        .mapInArrow(_outlines, "host string, plain boolean, id string, tokens array<string>, "
+                               f"hashes array<long>, nodes array<{NODE}>")
+        .dropDuplicates(["host", "plain", "id"]))
+    shared = materialize(shared_strings(outlines))
+    streams = materialize(
+        outlines.join(maybe_broadcast(shared), "host", "left")
+        .select("host", "plain", "id", "tokens", "hashes", "nodes", "shared")
+        .mapInArrow(_streams, f"host string, plain boolean, id string, nodes array<{NODE}>")
+        .dropDuplicates(["host", "plain", "id"]))
     counts = materialize(streams.groupBy("host", "plain").count())
     parts = F.ceil(F.col("count") / ALIGNED_TOGETHER)
     wrappers = (streams.join(maybe_broadcast(counts), ["host", "plain"])
-                .withColumn("part", F.pmod(F.xxhash64("stream"), parts)))
+                .withColumn("part", F.pmod(F.xxhash64("id"), parts)))
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = _align_all(rows)
         return pd.DataFrame({"host": [key[0]], "plain": [key[1]], "part": [key[2]],
-                             "stream": [rows["stream"].min()],
-                             "nodes": [[dict(zip(FIELDS, n)) for n in wrapper]],
-                             "slots": [article_slots(wrapper)]})
+                             "id": [rows["id"].min()], "nodes": [_named(_align_all(rows))]})
 
     left = counts.agg(F.max(parts)).first()[0] or 1
     while True:
         wrappers = wrappers.groupBy("host", "plain", "part").applyInPandas(
-            merge, f"host string, plain boolean, part long, stream string, nodes array<{NODE}>, "
-                   "slots array<string>")
+            merge, f"host string, plain boolean, part long, id string, nodes array<{NODE}>")
         if left == 1:
-            return wrappers.select("host", "plain", "nodes", "slots")
+            strings = F.when(F.col("plain"), F.col("shared")).alias("shared")
+            return (wrappers.join(maybe_broadcast(shared), "host", "left")
+                    .select("host", "plain", "nodes", strings))
         wrappers = wrappers.withColumn("part", F.floor(F.col("part") / ALIGNED_TOGETHER))
         left = -(-left // ALIGNED_TOGETHER)
 
 
+class _Matcher:
+    """Matches pages against one wrapper, and remembers the outcome for every stream."""
+
+    def __init__(self, wrapper: str | None) -> None:
+        rule = json.loads(wrapper or "{}")
+        self.nodes = [[node[field] for field in _FIELDS] for node in rule.get("nodes", [])]
+        self.shared = frozenset(rule.get("shared", ()))
+        self.article = article_nodes(self.nodes)
+        self.known: dict[tuple[str, ...], list[bool]] = {}
+
+    def text(self, tokens: list[str], hashes: list[int], texts: list[str]) -> str:
+        left, members = fold(_with_strings(tokens, hashes, self.shared))
+        stream = tuple(left)
+        if stream not in self.known:
+            self.known[stream] = [self.article[at] for at in match_stream(self.nodes, left)]
+        kept = sorted(i for places, inside in zip(members, self.known[stream]) if inside
+                      for i in places if texts[i])
+        return "\n".join(texts[i] for i in kept) or "\n".join(filter(None, texts))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matchers: dict[str | None, _Matcher] = {}
+        texts = []
+        for page, inner, plain in zip(*(column.to_pylist() for column in batch.columns[2:])):
+            outline = _outline(page)
+            rule = inner if any(map(_in_article, outline[0])) else plain
+            if rule not in matchers:
+                matchers[rule] = _Matcher(rule)
+            texts.append(matchers[rule].text(*outline))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
+                                         ["id", "url", "text"])
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                       html_col: str = "html") -> DataFrame:
     """One row per page: its id, url and the article's ``text``, a line for every block."""
-    slots = maybe_broadcast(materialize(
-        infer_wrappers(pages, url_col, html_col).groupBy(F.col("host").alias("_host")).agg(
-            F.max(F.when(~F.col("plain"), F.col("slots"))).alias("inner_slots"),
-            F.max(F.when(F.col("plain"), F.col("slots"))).alias("plain_slots"))))
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))
-    rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                         F.col(html_col).alias("html"), host.alias("_host"))
-            .join(slots, "_host", "left")
-            .select("id", "url", "html", "inner_slots", "plain_slots"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for page, inner, plain in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                blocks = list(text_blocks(page))
-                kept = frozenset((inner if any(_in_article(slot) for slot, _ in blocks)
-                                  else plain) or ())
-                texts.append("\n".join(text for slot, text in blocks if slot in kept))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
-                                             ["id", "url", "text"])
-
+    rule = F.to_json(F.struct("nodes", "shared"))
+    rules = maybe_broadcast(materialize(
+        infer_wrappers(pages, url_col, html_col).groupBy("host").agg(
+            F.max(F.when(~F.col("plain"), rule)).alias("inner_rule"),
+            F.max(F.when(F.col("plain"), rule)).alias("plain_rule"))))
     id_type = pages.schema[id_col].dataType.simpleString()
-    return (rows.mapInArrow(run, f"id {id_type}, url string, text string")
+    return (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+                         F.col(html_col).alias("html"), _host(url_col).alias("host"))
+            .join(rules, "host", "left").select("id", "url", "html", "inner_rule", "plain_rule")
+            .mapInArrow(_texts, f"id {id_type}, url string, text string")
             .withColumnRenamed("id", id_col))

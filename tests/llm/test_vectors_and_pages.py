@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketmine.llm import near_vectors, top_vectors, wrappers
 from basketmine.llm.html import text_blocks
 from basketmine.llm.warc import derive_records, write_warc
-from basketmine.llm.wrappers import align, extract_main_text, fold
+from basketmine.llm.wrappers import align, as_wrapper, extract_main_text, fold
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, block int"
 
@@ -63,12 +63,23 @@ def test_top_vectors_equal_a_full_scan(spark, monkeypatch):
 
 
 def test_alignment_makes_optional_and_repeated_groups():
-    first = fold([("a", 1), ("b", 2), ("b", 3), ("c", 4)])
-    second = fold([("a", 1), ("b", 5), ("d", 6), ("c", 4)])
-    wrapper = align(first, second)
-    assert [(n[0], n[1], n[2]) for n in wrapper] == [
-        ("a", False, False), ("b", True, False), ("d", False, True), ("c", False, False)]
-    assert wrapper[0][3] == wrapper[0][4] and wrapper[1][3] != wrapper[1][4]
+    first, second = as_wrapper(["a", "b", "b", "c"]), as_wrapper(["a", "b", "d", "c"])
+    assert align(first, second) == [["a", False, False], ["b", True, False], ["d", False, True],
+                                    ["c", False, False]]
+
+
+def test_repeated_groups_of_any_length_are_folded():
+    group = [f"t{i}" for i in range(40)]
+    left, members = fold(["x", *group * 3, "y", "y"])
+    assert left == ["x", *group, "y"] and members[1] == [1, 41, 81] and members[-1] == [121, 122]
+    draw = np.random.default_rng(3)
+    for length in range(60):
+        tokens = [str(t) for t in draw.integers(0, 4, length)]
+        left, members = fold(tokens)
+        assert sorted(i for places in members for i in places) == list(range(length))
+        assert all({tokens[i] for i in places} == {token} for token, places in zip(left, members))
+        assert not any(left[i:i + n] == left[i + n:i + 2 * n] for n in range(1, len(left) // 2 + 1)
+                       for i in range(len(left) - 2 * n + 1))
 
 
 PAGE = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a>Menu</a>"
@@ -92,7 +103,7 @@ def test_article_text_without_its_surroundings(spark):
 
 def test_layout_classes_do_not_hide_the_article():
     def shown(page):
-        return [text for place, text in text_blocks(page) if "!" not in place]
+        return [text for place, text, _ in text_blocks(page) if "!" not in place]
 
     for page in ("<body class='home right-sidebar'><p>Text", "<div class='content no-sidebar'><p>Text",
                  "<article class='post comments-open'><p>Text", "<main id=search><p>Text",
@@ -133,9 +144,40 @@ def test_hosts_with_many_different_streams_are_aligned_in_small_groups(spark, mo
         f"<{tag}>{tag} {i}</{tag}>" for bit, tag in enumerate(("h2", "p", "pre", "h3", "dt"))
         if i >> bit & 1) + "</div>") for i in range(32)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = {r["host"]: r for r in wrappers.infer_wrappers(df).collect()}
-    assert len(found) == 2 and found["e.example"]["nodes"][0]["pages"] == 31
-    assert found["e.example"]["slots"] == ["div/dt", "div/h2", "div/h3", "div/p", "div/pre"]
+    found = {r["host"]: [list(n) for n in r["nodes"]] for r in wrappers.infer_wrappers(df).collect()}
+    nodes = found["e.example"]
+    article = {node[0] for node, inside in zip(nodes, wrappers.article_nodes(nodes)) if inside}
+    assert len(found) == 2 and found["e.example"][0][0].startswith("h1=")
+    assert article == {"div/dt", "div/h2", "div/h3", "div/p", "div/pre"}
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert texts == {i: "\n".join(f"{tag} {i}" for bit, tag in enumerate(("h2", "p", "pre", "h3", "dt"))
+                                  if i >> bit & 1) or "Site" for i in range(32)}
+
+
+def test_text_around_the_article_stays_out(spark):
+    around = ["<div class='reader-comments'><p>No</div>", "<div class=left-sidebar><p>No</div>",
+              "<div id=main-nav>No</div>", "<div class=related-posts><p>No</div>",
+              "<div class=top-banner>No</div>", "<ul><li class=comment><p>No<p>No</ul>",
+              "<table><tr><td class=sidebar><p>No</table>", "<span class=advert>No <b>no</b></span>"]
+    rows = [(i, f"http://{host}.example/", before.format(f"<p data-x=it's>Text {i} <i>it's</i>{part}<p>End {i}"))
+            for i, (host, before, part) in enumerate(
+                (host, before, part) for host, before in (("g", "<article>{}</article>"), ("h", "<div>{}</div>"))
+                for part in around)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert texts == {i: f"Text {i} it's\nEnd {i}" for i, *_ in rows}
+
+
+def test_the_place_in_the_wrapper_decides_not_the_tags(spark):
+    # The same elements and words stand before, in and after the article.
+    page = ("<body><div><h2>Intro</h2><p>We use your data</p></div>{}<div><h2>Intro</h2><p>Text {}</p>"
+            "<ul><li>Read on</li></ul></div><div><h2>Intro</h2><p>All rights reserved</p></div></body>")
+    rows = [(i, "http://i.example/", page.format("<div><p>New: see below</p></div>" * (i % 3 > 0), i))
+            for i in range(9)]
+    rows += rows[:1] * 20
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = sorted((r["page_id"], r["text"]) for r in extract_main_text(df).collect())
+    assert texts == sorted((i, f"Intro\nText {i}\nRead on") for i, *_ in rows)
 
 
 def test_derived_records_refer_to_their_response(spark, tmp_path):
@@ -162,3 +204,33 @@ def test_derived_records_refer_to_their_response(spark, tmp_path):
         assert fields.startswith(b"WARC/1.1\r\n") and rest[length:length + 4] == b"\r\n\r\n"
         data = rest[length + 4:]
     assert not data
+
+
+def test_archived_bodies_are_decoded_and_only_texts_converted(spark):
+    page = "<title>T</title><header><h1>Headline</h1></header><p>é <b class=ad>x</b>".encode()
+    packed = gzip.compress(page[:30]) + gzip.compress(page[30:])
+    chunked = b"".join(b"%x;note\r\n%s\r\n" % (len(part), part)
+                       for part in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    cases = {
+        "plain": ("Content-Type: text/html", page),
+        "chunked": ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked),
+        "zlib": ("Content-Encoding: deflate", zlib.compress(page)),
+        "deflate": ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        "stored": ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page),
+        "text": ("Content-Type: text/plain", b"a < b\n  c"),
+        "image": ("Content-Type: image/png", b"\x89PNG"),
+        "other": ("Content-Encoding: br", b"\x0b\x02")}
+    rows = [({"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Truncated": "length"},
+             bytearray(b"HTTP/1.1 200 OK\r\n" + fields.encode() + b"\r\n\r\n" + body))
+            for name, (fields, body) in cases.items()]
+    made = derive_records(spark.createDataFrame(rows, "headers map<string,string>, content binary")).collect()
+    texts = {r["headers"]["WARC-Refers-To"]: r["content"] for r in made
+             if r["headers"]["WARC-Type"] == "conversion"}
+    notes = {r["headers"]["WARC-Refers-To"]: r["content"] for r in made
+             if r["headers"]["WARC-Type"] == "metadata"}
+    assert texts == {**dict.fromkeys(("plain", "chunked", "zlib", "deflate", "stored"), "Headline\né x"),
+                     "text": "a < b\n  c"}
+    assert set(notes) == set(cases)
+    assert all("source-warc-truncated: length" in note for note in notes.values())
+    assert all(("conversion-record" in notes[name]) == (name in texts) for name in cases)
