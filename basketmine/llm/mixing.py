@@ -14,7 +14,12 @@ pass through; one with the name of the copy number is replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.session import materialize, maybe_broadcast
@@ -42,31 +47,45 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
         .otherwise(1.0).alias("rate"))
 
 
-def _cumulative(rate: Column) -> Column:
-    """Chances of at most 0, 1, 2, ... repetitions, as far as a double can tell from 1."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("chances"))
+def cumulative_chances(rate: float) -> tuple[int, np.ndarray]:
+    """The fewest repetitions with a chance that matters, and the chances of at most that many,
+    one more, and so on, as far as a double can tell from 1. Starting near the mean keeps the
+    list short for the high rates of very small sources."""
+    if not rate > 0:
+        return 0, np.ones(1)
+    reach = 12 * math.sqrt(rate) + 20
+    first, mean = max(0, int(rate - reach)), int(rate)
+    counts = np.arange(first, int(rate + reach) + 1)
+    steps = np.log(rate / np.maximum(counts, 1))
+    steps[0] = 0
+    logs = np.cumsum(steps)
+    peak = mean * math.log(rate) - rate - math.lgamma(mean + 1)
+    return first, np.cumsum(np.exp(logs - logs[mean - first] + peak))
 
-    def step(s: Column, k: Column) -> Column:
-        log = s["log"] + F.log(rate / k)
-        return F.struct(log.alias("log"), F.array_append(
-            s["chances"], F.element_at(s["chances"], -1) + F.exp(log)).alias("chances"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step,
-                                        lambda s: s["chances"])).otherwise(F.array(F.lit(1.0)))
+def _chances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [cumulative_chances(rate) for rate in batch["rate"]]
+        yield pd.DataFrame({"source": batch["source"], "first": [first for first, _ in found],
+                            "chances": [chances for _, chances in found]})
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, id_col: str = "doc_id",
                 source_col: str = "source", copy_col: str = "copy") -> DataFrame:
     """The documents, each as many times as its source's rate asks for, in random order,
     with the copy's number from 1."""
+    source_type = rates.schema["source"].dataType.simpleString()
+    table = maybe_broadcast(materialize(rates.select("source", "rate").mapInPandas(
+        _chances, f"source {source_type}, first int, chances array<double>")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(2.0 ** 53)
+    times = F.col("first") + F.size(F.filter("chances", lambda chance: chance <= draw))
+    # The documents travel as one column, so theirs may have any names.
     columns = [c for c in docs.columns if c != copy_col]
-    table = maybe_broadcast(materialize(rates.select(
-        F.col("source").alias("_source"), _cumulative(F.col("rate")).alias("_chances"))))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(2.0 ** 53)
-    times = F.size(F.filter("_chances", lambda chance: chance <= draw))
-    drawn = (docs.select(*columns).join(table, F.col(source_col).eqNullSafe(F.col("_source")))
-             .withColumn("_times", times).where("_times > 0")
-             .select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias(copy_col)))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy_col))
-    return drawn.repartition(place).sortWithinPartitions(place)
+    whole = docs.select(F.struct(*columns).alias("doc"), F.col(id_col).alias("id"),
+                        F.col(source_col).alias("own_source"))
+    drawn = (whole.join(table, F.col("own_source").eqNullSafe(F.col("source")))
+             .select("doc", "id", times.alias("times")).where("times > 0")
+             .select("doc", "id", F.explode(F.sequence(F.lit(1), "times")).alias("copy")))
+    place = F.xxhash64(F.lit(seed + 1), "id", "copy")
+    return drawn.repartition(place).sortWithinPartitions(place).select(
+        *(F.col("doc").getField(c).alias(c) for c in columns), F.col("copy").alias(copy_col))

@@ -3,9 +3,11 @@ repeated rows, ties, long texts and columns with clashing names included."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -126,6 +128,24 @@ def test_mixing_meets_the_weights_and_repeats_itself(spark):
         range(1, mixed.where("doc_id = 3").count() + 1))
 
 
+def test_repetitions_invert_the_poisson_distribution(spark):
+    for rate in (0.0, 1e-9, 0.3, 1.0, 7.5, 150.0, 2500.0):
+        first, chances = mixing.cumulative_chances(rate)
+        exact = [math.fsum(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) if rate else k == 0
+                           for k in range(n + 1)) for n in range(first, first + len(chances), 37)]
+        assert chances[::37] == pytest.approx(exact, abs=1e-11)
+    started = time.monotonic()
+    first, chances = mixing.cumulative_chances(1e6)
+    assert time.monotonic() - started < 1 and len(chances) < 25_000
+    assert first + np.searchsorted(chances, 0.5) == 1_000_000 and chances[-1] == pytest.approx(1)
+    names = "doc_id long, text string, source string, _source string, _id int, first int, doc string"
+    docs = spark.createDataFrame([(i, "x", "big" if i else "tiny", "own", 1, 2, "d") for i in range(50)], names)
+    rates = spark.createDataFrame([("big", 0.5), ("tiny", 20000.0)], "source string, rate double")
+    counts = {r["doc_id"]: r["count"] for r in mixing.mix_sources(docs, rates).groupBy(
+        *docs.columns).count().collect()}
+    assert abs(counts.pop(0) - 20000) < 6 * 20000 ** 0.5 and 5 < sum(counts.values()) < 50
+
+
 def test_licenses_keep_the_outermost_detection(spark):
     texts = [None, "", "Licensed under the Apache License, Version 2.0!",
              "x CC-BY-NC y cc by nc", "This is under the MIT license.", "permit the license",
