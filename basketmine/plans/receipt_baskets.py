@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.keys import sku_key, strip_space
 from basketmine.operators import candidates as cand_ops
+from basketmine.operators import coverage
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import support as support_ops
 from basketmine.plans import sql
-from basketmine.session import materialize, maybe_broadcast, use_utc
+from basketmine.session import materialize, maybe_broadcast, scratch_path, use_utc
 from basketmine.sources import candidates as candidate_src
+from basketmine.sources import cleaning
 from basketmine.sources import receipts as src
 
 JANUARY_2026 = ("2026-01-01", "2026-02-01")
@@ -76,6 +78,14 @@ def basket_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("width", "n_baskets", share.alias("share"))
 
 
+def clean_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till lines without copies and voided lines, each with its product. They are written as a
+    table, beside the lines whose product can't be identified."""
+    clean, _ = cleaning.write_clean_lines(lines(spark, data_dir), products(spark, data_dir),
+                                          scratch_path(spark, "clean-lines"))
+    return clean
+
+
 def unknown_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose product is missing or unknown, with the catalogue item their
     hand-keyed code resolves to (codes compared without case, hyphens, spaces)."""
@@ -137,6 +147,13 @@ def match_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
                                       basket_cols=["receipt_id"])
 
 
+def choose_promotion_bundles(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The submitted bundles of two or more items that together reach the most receipts."""
+    bundles = candidate_src.normalize_candidate_sets(
+        src.read_table(spark, data_dir, src.CANDIDATE_SETS)).where(F.size("itemset") >= 2)
+    return coverage.choose_itemsets(baskets(spark, data_dir), bundles, places)
+
+
 def pair_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts holding each pair of items, for every pair bought together."""
     pairs = itemset_ops.frequent_itemsets(baskets(spark, data_dir), 0.0, 2, key="receipt_id")
@@ -237,6 +254,15 @@ WITH k AS (SELECT {_SKU_KEY.format('sku')} AS key, min(item_id) AS item_id FROM
 SELECT l.receipt_id, l.line_no, l.sku, k.item_id AS resolved_item_id
 FROM receipt_lines l LEFT JOIN k ON k.key = {_SKU_KEY.format('l.sku')}
 WHERE l.item_id IS NULL OR l.item_id NOT IN (SELECT item_id FROM products)"""
+CLEAN_RECEIPT_LINES_SQL = f"""
+WITH k AS (SELECT {_SKU_KEY.format('sku')} AS key, min(item_id) AS item_id FROM products
+           WHERE sku IS NOT NULL GROUP BY 1),
+l AS (SELECT DISTINCT ON (receipt_id, line_no) * FROM receipt_lines WHERE qty >= 1)
+SELECT l.receipt_id, l.line_no, l.store_id, l.card_id, coalesce(p.item_id, k.item_id) AS item_id,
+       l.qty, l.sold_at, l.recv_at, p.item_id IS NULL AS repaired
+FROM l LEFT JOIN products p ON p.item_id = l.item_id
+LEFT JOIN k ON k.key = {_SKU_KEY.format('l.sku')}
+WHERE coalesce(p.item_id, k.item_id) IS NOT NULL"""
 ITEM_SUPPORT_SQL = f"""
 WITH p AS ({sql.RECEIPT_PAIRS})
 SELECT i AS item_id, count(*)::BIGINT AS freq, count(*)::DOUBLE / ({sql.RECEIPT_TOTALS}) AS support
