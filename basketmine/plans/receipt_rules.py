@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketmine.functions.keys import strip_space
 from basketmine.operators import absence
 from basketmine.operators import companions as companion_ops
+from basketmine.operators import hit_rate
 from basketmine.operators import itemsets as itemset_ops
 from basketmine.operators import rules as rule_ops
 from basketmine.operators import significance
@@ -197,6 +198,18 @@ def holdout_rule_precision(spark: SparkSession, data_dir: str, min_support: floa
                     .alias("precision")))
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often rules learnt on receipts before March 2026 recommend an item hidden from a
+    later receipt, at several thresholds."""
+    use_utc(spark)
+    dated = materialize(baskets(spark, data_dir, with_time=True)
+                        .where(F.col("sold_at").isNotNull()))
+    split = F.lit(HOLDOUT_SPLIT).cast("timestamp")
+    return hit_rate.hit_rates(dated.where(F.col("sold_at") < split),
+                              dated.where(F.col("sold_at") >= split),
+                              supports=(0.005, 0.01, 0.02), confidences=(0.1, 0.3, 0.5))
+
+
 def category_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02,
                    min_confidence: float = 0.4, max_level: int = 3) -> DataFrame:
     """Rules between product categories bought on the same receipt."""
