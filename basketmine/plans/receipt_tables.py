@@ -24,7 +24,7 @@ from basketmine.operators import vertical
 from basketmine.plans import sql
 from basketmine.plans.receipt_baskets import baskets, lines
 from basketmine.plans.text_jobs import path_exists
-from basketmine.session import materialize, maybe_broadcast, persist, use_utc
+from basketmine.session import materialize, maybe_broadcast, use_utc
 
 RUN_SCHEMA = ("n long, min_support double, min_confidence double, max_level int, "
               "fingerprint long")
@@ -189,8 +189,8 @@ def resume_mining_after_stop(spark: SparkSession, data_dir: str, min_support: fl
 
 SEEN_SCHEMA = "receipt_id bigint, item_id bigint, bucket bigint"
 COUNT_SCHEMA = "item_id bigint, freq bigint"
-# Receipts whose seen items share a folder. Receipt ids rise with time, so a day's lines
-# touch few folders.
+# Receipts that are looked up together. Seen items are stored in order of receipt, and receipt
+# ids rise with time, so a day's lines touch few buckets and the rest of the files is skipped.
 BUCKET_RECEIPTS = 100_000
 
 
@@ -214,11 +214,15 @@ class ItemCountStore:
     """Item counts over receipt baskets kept up to date batch by batch.
 
     State under ``path``: ``seen/batch=<b>/`` holds the (receipt, item) pairs first seen in
-    batch ``b``, in folders by receipt range, plus one row with a null item for each receipt
+    batch ``b``, in order of receipt, plus one row with a null item for each receipt
     first seen in it; ``counts/batch=<b>/`` holds what the batch adds to the item counts,
     with the new receipts under a null item. Both are written as fresh attempts and count
     once they are committed, so any process can go on from the folder, a merge cut off
     between the two is completed, and merging a batch again changes nothing.
+
+    Batches that wait together are merged in one pass, which leaves the same state as merging
+    them one by one: ``merges/`` takes the rows of all of them, and each batch's part is then
+    moved to its own folder and committed, in order.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -235,27 +239,51 @@ class ItemCountStore:
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
                 .parquet(*paths).drop("batch", "attempt"))
 
+    def _commit(self, table: str, rows: DataFrame, batches: list[str]) -> None:
+        """Write rows with a ``batch`` and commit each batch's part as an attempt of its own."""
+        written = f"{self.root}/merges/{table}-{uuid.uuid4().hex}"
+        rows.write.partitionBy("batch").parquet(written)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(written).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for batch in batches:
+            part, target = path(f"{written}/batch={batch}"), path(self._attempt(table, batch))
+            fs.mkdirs(target.getParent())
+            # A batch that brings nothing new has no part, but is merged all the same.
+            if not (fs.rename(part, target) if fs.exists(part) else fs.mkdirs(target)):
+                raise OSError(f"cannot write {target}")
+            fs.create(path(target, "_SUCCESS")).close()
+
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of receipt rows (``receipt_id``, ``item_id``)."""
-        if _committed_attempt(self.spark, f"{self.root}/counts/batch={batch}"):
+        self.merge_all([batch], rows.withColumn("batch", F.lit(batch)))
+
+    def merge_all(self, batches: list[str], rows: DataFrame) -> None:
+        """Merge several batches of receipt rows (``receipt_id``, ``item_id``, ``batch``), named
+        in order. What more than one of them brings counts for the first."""
+        counted, seen = self._committed("counts"), self._committed("seen")
+        waiting = [batch for batch in batches if batch not in counted]
+        if not waiting:
             return
-        seen = self._committed("seen")
-        if batch not in seen:
+        if new := [batch for batch in waiting if batch not in seen]:
             # Receipt markers carry a null item, so one anti-join on (receipt, item)
             # finds both the new pairs and the new receipts.
-            arrived = (rows.select("receipt_id", F.explode(F.array(
-                F.col("item_id"), F.lit(None).cast("long"))).alias("item_id")).distinct()
+            arrived = (rows.where(F.col("batch").isin(new)).select("batch", "receipt_id", F.explode(
+                F.array(F.col("item_id"), F.lit(None).cast("long"))).alias("item_id"))
+                .groupBy("receipt_id", "item_id").agg(F.min("batch").alias("batch"))
                 .withColumn("bucket", F.floor(F.col("receipt_id") / BUCKET_RECEIPTS)))
             if seen:
                 touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
-                earlier = self._read("seen", SEEN_SCHEMA, list(seen.values())).where(F.col("bucket").isin(touched))
+                earlier = (self._read("seen", SEEN_SCHEMA, list(seen.values()))
+                           .where(F.col("bucket").isin(touched)))
                 arrived = arrived.join(earlier, (arrived["receipt_id"] == earlier["receipt_id"])
                                        & arrived["item_id"].eqNullSafe(earlier["item_id"]),
                                        "left_anti")
-            seen[batch] = self._attempt("seen", batch)
-            arrived.write.partitionBy("bucket").parquet(seen[batch])
-        (self._read("seen", SEEN_SCHEMA, [seen[batch]]).groupBy("item_id")
-         .agg(F.count(F.lit(1)).alias("freq")).write.parquet(self._attempt("counts", batch)))
+            self._commit("seen", arrived.repartitionByRange("batch", "receipt_id"), new)
+            seen = self._committed("seen")
+        pairs = (self.spark.read.schema(f"{SEEN_SCHEMA}, batch string")
+                 .option("basePath", f"{self.root}/seen").parquet(*[seen[b] for b in waiting]))
+        self._commit("counts", pairs.groupBy("batch", "item_id")
+                     .agg(F.count(F.lit(1)).alias("freq")).repartition("batch"), waiting)
 
     def baskets(self, last_batch: str) -> DataFrame:
         """``(receipt_id, items)`` of all receipts as of the end of a merged batch."""
@@ -266,7 +294,7 @@ class ItemCountStore:
     def touched(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The baskets that a merged batch made or changed: as they are after it, and those of
         them that were there before as they were. Other receipts are not read but for those
-        that share a folder with them."""
+        stored next to them."""
         seen = self._committed("seen")
         new = self._read("seen", SEEN_SCHEMA, [seen[batch]])
         buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
@@ -305,18 +333,16 @@ class ItemCountStore:
 
 
 def incremental_item_support(rows: DataFrame, state_path: str) -> DataFrame:
-    """Merge receipt rows into the item-count store one UTC arrival date at a time,
-    in date order, and return the final supports."""
+    """Merge receipt rows into the item-count store, each UTC arrival date as a batch, in date
+    order, and return the final supports."""
     spark = rows.sparkSession
     use_utc(spark)
-    dated = persist(rows.select("receipt_id", "item_id",
-                                F.to_date("recv_at").cast("string").alias("batch")))
+    dated = rows.select("receipt_id", "item_id", F.to_date("recv_at").cast("string").alias("batch"))
     # One value per arrival date: the batches to merge, in order.
-    dates = [r["batch"] for r in dated.select("batch").distinct().orderBy("batch").collect()]
+    dates = [r["batch"] for r in dated.where("batch IS NOT NULL").select("batch").distinct()
+             .orderBy("batch").collect()]
     store = ItemCountStore(spark, state_path)
-    for day in dates:
-        store.merge(day, dated.where(F.col("batch") == F.lit(day)))
-    dated.unpersist()
+    store.merge_all(dates, dated)
     return store.supports()
 
 

@@ -74,6 +74,31 @@ def test_daily_merges_equal_a_full_count(spark, tmp_path):
     assert got == {10: (2, 0.5), 11: (2, 0.5), 12: (1, 0.25)}
 
 
+def test_waiting_days_merge_in_one_pass_as_one_by_one(spark, tmp_path):
+    days = [f"2026-01-{d:02d}" for d in range(5, 12)]
+    draw = random.Random(4)
+    rows = [(draw.randrange(30), draw.choice([None, 1, 2, 3, 4]), draw.choice(days[:-1]))
+            for _ in range(200)]
+    rows += [(*row[:2], days[-1]) for row in rows[:20]]  # the last day brings copies only
+    df = spark.createDataFrame(rows, "receipt_id long, item_id long, batch string")
+    single, together = (ItemCountStore(spark, str(tmp_path / name)) for name in "ab")
+    for day in days:
+        single.merge(day, df.where(F.col("batch") == day))
+    together.merge_all(days[:2], df)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for group, some in (("two", days[2:4]), ("three", days[4:])):
+        spark.sparkContext.setJobGroup(group, group)
+        together.merge_all(some, df)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    together.merge_all(days, df)
+    for day in days:
+        counts = [sorted(map(str, store.counts(True, day).collect())) for store in (single, together)]
+        assert counts[0] == counts[1]
+    # More days do not take more jobs.
+    assert jobs[1] <= jobs[0]
+
+
 def test_merge_cut_off_between_its_writes_is_completed(spark, tmp_path, monkeypatch):
     days = {"2026-01-05": [(1, 10), (2, 10)], "2026-01-06": [(2, 11), (3, 10)]}
     path, attempt = str(tmp_path / "state"), ItemCountStore._attempt
