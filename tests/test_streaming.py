@@ -126,3 +126,36 @@ def test_a_line_from_the_future_closes_no_window(spark, tmp_path):
     counts = {r["window_start"]: r["n_receipts"]
               for r in result.where("item_id = 10").collect()}
     assert counts == {T0: 3, T0 + dt.timedelta(hours=720): 1}
+
+
+def test_streams_keep_few_state_partitions(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    wanted = spark.createDataFrame([([10, 12],), ([10],)], "itemset array<bigint>")
+    land(spark, src, FILES)
+    before = spark.conf.get(streams.PARTITIONS_CONF)
+    spark.conf.set(streams.PARTITIONS_CONF, 1000)
+    try:
+        result = streams.candidate_support(stream(spark, src), wanted, out, ckpt)
+        assert spark.conf.get(streams.PARTITIONS_CONF) == "1000"
+    finally:
+        spark.conf.set(streams.PARTITIONS_CONF, before)
+    assert {tuple(r["itemset"]): r["freq"] for r in result.collect()} == {(10, 12): 1, (10,): 2}
+    partitions = [name for name in os.listdir(f"{ckpt}/state/0") if name.isdigit()]
+    assert len(partitions) == max(streams.LEAST_PARTITIONS,
+                                  2 * spark.sparkContext.defaultParallelism)
+
+
+def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    land(spark, src, FILES[:1])
+    rows = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    read = stream(spark, src).mapInArrow(seen, streams.RECEIPT_LINE_SCHEMA)
+    streams.candidate_support(read, spark.createDataFrame([([10],)], "itemset array<bigint>"),
+                              out, ckpt)
+    assert rows.value == len(FILES[0])
