@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketmine.streaming import receipts as streams
@@ -145,7 +146,8 @@ def test_streams_keep_few_state_partitions(spark, tmp_path):
                                   2 * spark.sparkContext.defaultParallelism)
 
 
-def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
+@pytest.mark.parametrize("job", ["candidates", "items"])
+def test_a_line_is_read_once(spark, tmp_path, job):
     src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     land(spark, src, FILES[:1])
     rows = spark.sparkContext.accumulator(0)
@@ -156,6 +158,9 @@ def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
             yield batch
 
     read = stream(spark, src).mapInArrow(seen, streams.RECEIPT_LINE_SCHEMA)
-    streams.candidate_support(read, spark.createDataFrame([([10],)], "itemset array<bigint>"),
-                              out, ckpt)
+    if job == "items":
+        streams.item_support(read, out, ckpt)
+    else:
+        wanted = spark.createDataFrame([([10],)], "itemset array<bigint>")
+        streams.candidate_support(read, wanted, out, ckpt)
     assert rows.value == len(FILES[0])
