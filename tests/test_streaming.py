@@ -146,6 +146,29 @@ def test_streams_keep_few_state_partitions(spark, tmp_path):
                                   2 * spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("older", [False, True])
+def test_state_is_kept_off_the_heap(spark, tmp_path, older):
+    src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    provider = f"{streams.STATE_STORE}.providerClass"
+    land(spark, src, FILES[:1])
+    if older:
+        # A checkpoint of Spark's default store is continued with that store.
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state."
+                                 "HDFSBackedStateStoreProvider")
+    try:
+        streams.dedupe_receipt_lines(stream(spark, src), out, ckpt)
+    finally:
+        spark.conf.unset(provider)
+    land(spark, src, FILES)
+    result = streams.dedupe_receipt_lines(stream(spark, src), out, ckpt)
+    assert spark.conf.get(provider, None) is None
+    keys = sorted((r["receipt_id"], r["line_no"]) for r in result.collect())
+    assert keys == sorted({(r[0], r[1]) for f in FILES for r in f})
+    kinds = {name.rsplit(".", 1)[-1] for name in os.listdir(f"{ckpt}/state/0/0")
+             if not name.startswith((".", "_"))}
+    assert ("delta" in kinds) == older and ("changelog" in kinds) != older
+
+
 @pytest.mark.parametrize("job", ["candidates", "items"])
 def test_a_line_is_read_once(spark, tmp_path, job):
     src, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
