@@ -187,3 +187,26 @@ def test_a_line_is_read_once(spark, tmp_path, job):
         wanted = spark.createDataFrame([([10],)], "itemset array<bigint>")
         streams.candidate_support(read, wanted, out, ckpt)
     assert rows.value == len(FILES[0])
+
+
+def test_closed_windows_need_no_state_store(spark, tmp_path):
+    """Item 11 comes four days late: it counts for the weeks that are still open then."""
+    src = str(tmp_path / "in")
+    land(spark, src, [[line(1, 1, 10, 0.0, 0.1), line(1, 2, 12, 0.0, 0.1)],
+                      [line(1, 3, 11, 0.0, 100.0)], [line(-1, 1, -1, 2000.0, 2000.0)]])
+
+    def run(job):
+        out, ckpt = (str(tmp_path / f"{job.__name__}-{n}") for n in ("out", "ckpt"))
+        rows = job(stream(spark, src), out, ckpt).collect()
+        assert not os.path.exists(f"{ckpt}/state")
+        return rows
+
+    midnight = dt.datetime(2026, 1, 5)
+    weeks = [midnight - dt.timedelta(days=i) for i in range(7)]
+    assert sorted(map(tuple, run(streams.weekly_frequent_items))) == sorted(
+        [(w, i, 1, 1.0) for w in weeks for i in (10, 12)] + [(w, 11, 1, 1.0) for w in weeks[:4]])
+    assert list(map(tuple, run(streams.daily_frequent_pairs))) == [
+        (midnight.date(), 10, 12, 1, 1.0)]
+    rules = run(streams.rules_refresh)
+    assert {r["window_start"] for r in rules} == set(weeks)
+    assert {r["window_start"] for r in rules if 11 in r["antecedent"]} == set(weeks[:4])
